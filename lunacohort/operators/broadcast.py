@@ -1,0 +1,25 @@
+"""Size-checked broadcast of a small side of a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension may have and still be shipped to every task.
+# Dimensions here are keyed by date or label, so a few narrow columns a row.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, source: DataFrame | None = None, factor: int = 1,
+                       max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven to be small.
+
+    The bound is ``factor`` times the row count of ``source``, a table that
+    ``df`` is derived from with at most ``factor`` output rows per input row
+    (``df`` itself when no source is given). Counting a Parquet source reads
+    only file footers. Beyond the limit the DataFrame is returned unmarked,
+    so the join falls back to a shuffled join that scales with both sides.
+    """
+    probe = df if source is None else source
+    bound = probe.limit(max_rows + 1).count() * max(factor, 1)
+    return F.broadcast(df) if bound <= max_rows else df
