@@ -22,21 +22,26 @@ LOCATION_CLASSES = ("any", "indoor", "outdoor")
 WINDOWS = ("day", "pm1")
 
 
-def incident_facts(current: DataFrame, *extra: str) -> DataFrame:
-    """Parsed date, weekday and category of each incident, plus ``extra`` columns.
+def incident_facts(reports: DataFrame, *extra: str) -> DataFrame:
+    """Parsed date, weekday and category of each report row, plus ``extra`` columns.
 
     ``category`` is the primary type as written; ``has_category`` is false
-    for null or blank types, which the category analyses leave out.
+    for null or blank types, which the category analyses leave out. The
+    facts depend on the row alone, so they can be derived before the
+    latest version is picked: the parse then runs once per row in the scan
+    stage and later filters see a plain column.
     """
     date = lenient_date("date_text")
-    return current.select(
+    keep = [c for c in extra if c not in ("incident_id", "updated_on", "location_description")]
+    return reports.select(
         "incident_id",
+        "updated_on",
         date.alias("incident_date"),
         weekday_name(date).alias("weekday"),
         F.col("primary_type").alias("category"),
         has_text("primary_type").alias("has_category"),
         "location_description",
-        *extra,
+        *keep,
     )
 
 

@@ -29,18 +29,33 @@ def weekday_share(incidents: DataFrame) -> DataFrame:
     ``n_days`` counts the distinct dates of the weekday among the incidents,
     blank categories included; ``n`` and ``pct`` count incidents with a
     category, as a share of the weekday's total. Incidents are first reduced
-    to one row per date and category, so all later steps are small.
+    to one row per date and category (partial counts before the shuffle),
+    so all later steps run on that small table.
     """
     daily = (incidents.where(F.col("incident_date").isNotNull())
              .groupBy("incident_date", "weekday",
                       F.when(F.col("has_category"), F.col("category")).alias("category"))
              .agg(F.count(F.lit(1)).alias("x")))
-    days = daily.groupBy("weekday").agg(F.count_distinct("incident_date").alias("n_days"))
-    counts = (daily.where(F.col("category").isNotNull())
-              .groupBy("weekday", "category").agg(F.sum("x").alias("n")))
+    counts = (with_day_counts(daily, ["weekday"])
+              .where(F.col("category").isNotNull())
+              .groupBy("weekday", "n_days", "category").agg(F.sum("x").alias("n")))
     by_day = Window.partitionBy("weekday")
-    return (counts.join(days, "weekday")
+    return (counts
             .withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(by_day))
             .withColumn("position", F.row_number().over(
                 by_day.orderBy(F.col("n").asc(), F.col("category").asc())).cast("int"))
             .select("weekday", "n_days", "category", "n", "pct", "position"))
+
+
+def with_day_counts(daily: DataFrame, by: list[str]) -> DataFrame:
+    """Add ``n_days``: the number of distinct ``incident_date`` values in each ``by`` group.
+
+    It runs as two windows over one partitioning of the daily table (at
+    most one row per date and category), so the day count and the counts
+    it divides come from the same scan and shuffle.
+    """
+    ranked = daily.withColumn("_date_rank", F.dense_rank().over(
+        Window.partitionBy(*by).orderBy("incident_date")))
+    return (ranked.withColumn("n_days", F.max("_date_rank").over(Window.partitionBy(*by))
+                              .cast("bigint"))
+            .drop("_date_rank"))

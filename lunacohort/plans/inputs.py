@@ -23,7 +23,7 @@ def full_moons(spark: SparkSession, data_dir: str) -> DataFrame:
 def facts(spark: SparkSession, data_dir: str, *extra: str, events: bool = True,
           locations: bool = False, before: int = 1, after: int = 1) -> DataFrame:
     """Current incidents with parsed date, weekday, category and cohort flags."""
-    df = incident_facts(current_incidents(spark, data_dir), *extra)
+    df = latest_version(incident_facts(read_table(spark, data_dir, "crime_reports"), *extra))
     if events:
         df = with_event_flags(df, read_table(spark, data_dir, "moon_phases"), before, after)
     if locations:

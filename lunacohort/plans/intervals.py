@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lunacohort.operators.cohorts import cohort_condition, location_condition
 from lunacohort.operators.intervals import abnormal_flags, weekday_intervals
+from lunacohort.operators.shares import with_day_counts
 from lunacohort.plans.inputs import CURRENT_FACTS_SQL, facts
 
 
@@ -52,29 +53,31 @@ def interval_non_event_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def abnormal_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-moon means outside the baseline interval, and disjoint intervals.
 
-    Both sides come from one pass over the incidents: the cohort split
-    happens after the shared scan, flag join and daily aggregation.
+    Both sides come from one pass over the incidents: the cohort flag is
+    one more grouping key of the daily aggregation.
     """
-    df = facts(spark, data_dir)
-    event = weekday_intervals(df.where(cohort_condition("event", "day")))
-    baseline = weekday_intervals(df.where(cohort_condition("non_event", "day")))
-    return abnormal_flags(event, baseline)
+    df = facts(spark, data_dir).where(F.col("incident_date").isNotNull())
+    return abnormal_flags(weekday_intervals(df, by=("on_event_day",)))
 
 
 def event_rate_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: mean daily count on full-moon days against other days."""
     df = facts(spark, data_dir).where(
         F.col("has_category") & F.col("incident_date").isNotNull())
-    daily = (df.groupBy("incident_date", "on_event_day", "category")
-             .agg(F.count(F.lit(1)).alias("x")))
-    event_days = daily.agg(F.count_distinct(
-        F.when(F.col("on_event_day"), F.col("incident_date")))).scalar()
-    non_event_days = daily.agg(F.count_distinct(
-        F.when(~F.col("on_event_day"), F.col("incident_date")))).scalar()
-    counts = daily.groupBy("category").agg(
+    daily = with_day_counts(
+        df.groupBy("incident_date", "on_event_day", "category")
+        .agg(F.count(F.lit(1)).alias("x")), ["on_event_day"])
+    out = daily.groupBy("category").agg(
         F.sum(F.when(F.col("on_event_day"), F.col("x")).otherwise(0)).alias("n_event"),
-        F.sum(F.when(~F.col("on_event_day"), F.col("x")).otherwise(0)).alias("n_non_event"))
-    out = counts.withColumn("event_days", event_days).withColumn("non_event_days", non_event_days)
+        F.sum(F.when(~F.col("on_event_day"), F.col("x")).otherwise(0)).alias("n_non_event"),
+        F.max(F.when(F.col("on_event_day"), F.col("n_days"))).alias("_event_days"),
+        F.max(F.when(~F.col("on_event_day"), F.col("n_days"))).alias("_non_event_days"))
+    # Day counts belong to the cohort, not the category: spread them to every row.
+    whole = Window.partitionBy()
+    out = (out.withColumn("event_days", F.coalesce(F.max("_event_days").over(whole), F.lit(0)))
+           .withColumn("non_event_days",
+                       F.coalesce(F.max("_non_event_days").over(whole), F.lit(0)))
+           .drop("_event_days", "_non_event_days"))
     event_mean = F.try_divide(F.col("n_event").cast("double"), F.col("event_days"))
     non_event_mean = F.try_divide(F.col("n_non_event").cast("double"), F.col("non_event_days"))
     return (out.withColumn("event_mean", event_mean)

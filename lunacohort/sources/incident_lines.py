@@ -27,8 +27,11 @@ from lunacohort.sources.tables import CRIME_REPORT_COLUMNS
 N_FIELDS = 22
 N_SPLIT_TOKENS = 23
 
-# A comma outside double quotes: an even number of quotes follows it.
+# A comma outside double quotes: an even number of quotes follows it. Used
+# only for lines holding the placeholder below; other lines split linearly.
 _UNQUOTED_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# Stand-in for a comma inside quotes while a line is split (a noncharacter).
+_PLACEHOLDER = "\uffff"
 _QUOTED_FIELD = r'^"(?:[^"]++|"")*+"\z'
 
 REJECT_REASONS = ("blank", "header", "field_count", "bad_value")
@@ -54,16 +57,37 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_outside_quotes(text: Column) -> Column:
+    """Split at commas outside double quotes, keeping each field as written.
+
+    Splitting at quotes alternates outside and inside text; commas in the
+    inside pieces are swapped for a placeholder, the line is rejoined and
+    split at the remaining commas, and the placeholder is turned back. All
+    steps are linear in the line length.
+    """
+    pieces = F.split(text, '"', -1)
+    masked = F.transform(pieces, lambda p, i: F.when(
+        i % 2 == 1, F.replace(p, F.lit(","), F.lit(_PLACEHOLDER))).otherwise(p))
+    fields = F.split(F.array_join(masked, '"'), ",", -1)
+    fast = F.transform(fields, lambda f: F.replace(f, F.lit(_PLACEHOLDER), F.lit(",")))
+    return F.when(text.contains(_PLACEHOLDER), F.split(text, _UNQUOTED_COMMA, -1)).otherwise(fast)
+
+
 def csv_fields(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (line less CR), ``raw`` (fields as written), ``fields`` and ``well_quoted``."""
+    """Add ``text`` (line less CR), ``well_quoted`` and ``fields`` (unquoted).
+
+    The split runs once per line: the parsed values leave through a
+    one-row generator, which the optimizer does not look through, so later
+    filters on the fields cannot copy the split into the scan's filter.
+    """
     text = without_cr("line")
-    raw = F.split(text, _UNQUOTED_COMMA, -1)
     balanced = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 0
+    raw = split_outside_quotes(text)
     bad_fields = F.exists(raw, lambda f: f.startswith('"') & ~f.rlike(_QUOTED_FIELD))
-    return (lines.withColumn("text", text)
-            .withColumn("raw", raw)
-            .withColumn("well_quoted", balanced & ~bad_fields)
-            .withColumn("fields", F.transform("raw", _unquote)))
+    parsed = F.struct(
+        text.alias("text"), (balanced & ~bad_fields).alias("well_quoted"),
+        F.transform(raw, _unquote).alias("fields"))
+    return lines.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def _field(i: int) -> Column:
