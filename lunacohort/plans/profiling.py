@@ -26,7 +26,8 @@ def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact repeats count as one version. The first and last versions are
     compared on category, place and arrest flag, nulls equal only to nulls.
     """
-    reports = read_table(spark, data_dir, "crime_reports")
+    # One shuffle on the incident id serves both aggregations below.
+    reports = read_table(spark, data_dir, "crime_reports").repartition("incident_id")
     versions = reports.groupBy("incident_id", "updated_on").agg(
         F.first("primary_type").alias("primary_type"),
         F.first("location_description").alias("location_description"),

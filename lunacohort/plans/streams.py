@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lunacohort.operators.events import window_dates
 from lunacohort.plans.calendar import full_moon_dates
+from lunacohort.plans.inputs import CURRENT_FACTS_SQL
 from lunacohort.plans.intervals import interval_non_event
 from lunacohort.session import fresh_path
 from lunacohort.streaming import alerts, current_table, ingest_files
@@ -57,3 +58,8 @@ def stream_event_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                    interval_non_event(spark, data_dir))
     alerts.run_alerts(spark, stream_table(spark, data_dir, "crime_reports"), root)
     return alerts.latest_alerts(spark, root)
+
+
+# Reference SQL for the count kept by the category stream.
+STREAM_CATEGORY_COUNTS_SQL = CURRENT_FACTS_SQL + """
+SELECT category, count(*) AS n FROM facts WHERE has_category GROUP BY category"""
