@@ -31,18 +31,20 @@ def incident_facts(reports: DataFrame, *extra: str) -> DataFrame:
     latest version is picked: the parse then runs once per row in the scan
     stage and later filters see a plain column.
     """
-    date = lenient_date("date_text")
     keep = [c for c in extra if c not in ("incident_id", "updated_on", "location_description")]
-    return reports.select(
+    parsed = reports.select(
         "incident_id",
         "updated_on",
-        date.alias("incident_date"),
-        weekday_name(date).alias("weekday"),
+        lenient_date("date_text").alias("incident_date"),
         F.col("primary_type").alias("category"),
         has_text("primary_type").alias("has_category"),
         "location_description",
         *keep,
     )
+    return parsed.select(
+        "incident_id", "updated_on", "incident_date",
+        weekday_name("incident_date").alias("weekday"),
+        "category", "has_category", "location_description", *keep)
 
 
 def with_event_flags(facts: DataFrame, calendar: DataFrame, before: int = 1, after: int = 1,

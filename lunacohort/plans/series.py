@@ -99,11 +99,11 @@ def nearest_event_offsets(daily: DataFrame, events: DataFrame) -> DataFrame:
     """
     marks = events.select(F.col("event_date").alias("d"), F.unix_date("event_date").alias("mark"))
     axis = _date_axis(daily, marks)
-    ordered = Window.orderBy("d")
+    # Running frames in both directions: each is one linear pass over the axis.
     prev_e = F.last("mark", ignorenulls=True).over(
-        ordered.rowsBetween(Window.unboundedPreceding, 0))
-    next_e = F.first("mark", ignorenulls=True).over(
-        ordered.rowsBetween(0, Window.unboundedFollowing))
+        Window.orderBy(F.col("d").asc()).rowsBetween(Window.unboundedPreceding, 0))
+    next_e = F.last("mark", ignorenulls=True).over(
+        Window.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, 0))
     day = F.unix_date("d")
     after = day - prev_e
     before = next_e - day
