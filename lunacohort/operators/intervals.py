@@ -36,7 +36,13 @@ def weekday_intervals(incidents: DataFrame, compat: bool = False, z: float = Z_9
     with the category while still dividing by ``N``. ``by`` splits the
     incidents into several cohorts computed in the same pass.
     """
-    daily = with_day_counts(daily_counts(incidents, *by), [*by, "weekday"])
+    return intervals_from_daily(daily_counts(incidents, *by), compat, z, by)
+
+
+def intervals_from_daily(daily: DataFrame, compat: bool = False, z: float = Z_95,
+                         by: tuple[str, ...] = ()) -> DataFrame:
+    """Weekday intervals from daily counts ``(*by, incident_date, weekday, category, x)``."""
+    daily = with_day_counts(daily, [*by, "weekday"])
     joined = daily.groupBy(*by, "weekday", "n_days", "category").agg(
         F.sum("x").alias("s"),
         F.sum(F.col("x").cast("decimal(38,0)") * F.col("x")).alias("q"),

@@ -50,6 +50,11 @@ def interval_non_event_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_intervals(spark, data_dir, "non_event", compat=True)
 
 
+def interval_event_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-moon-day intervals with the older arithmetic, to pair with the compat baseline."""
+    return cohort_intervals(spark, data_dir, "event", compat=True)
+
+
 def abnormal_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-moon means outside the baseline interval, and disjoint intervals.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lunacohort.operators.intervals import intervals_from_daily
 from lunacohort.plans.inputs import CURRENT_FACTS_SQL, facts
 
 FLAG_COLUMNS = ["on_event_day", "near_event", "is_indoor", "is_outdoor"]
@@ -64,6 +65,26 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
+def interval_matrix(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    """Weekday intervals for every exact-day cohort and location class in one pass.
+
+    Incidents are reduced to daily counts per flag combination once; the
+    cohort and class labels are attached to those rows and the six interval
+    tables (event or non-event, any, indoor or outdoor location) come out of
+    one set of aggregations, keyed by ``cohort`` and ``location_class``.
+    """
+    df = facts(spark, data_dir, locations=True).where(
+        F.col("has_category") & F.col("incident_date").isNotNull())
+    base = df.groupBy("incident_date", "weekday", "category", *FLAG_COLUMNS).agg(
+        F.count(F.lit(1)).alias("x"))
+    cohort = F.when(F.col("on_event_day"), "event").otherwise("non_event")
+    daily = (base.select(cohort.alias("cohort"), F.explode(_class_labels()).alias("location_class"),
+                         "incident_date", "weekday", "category", "x")
+             .groupBy("cohort", "location_class", "incident_date", "weekday", "category")
+             .agg(F.sum("x").alias("x")))
+    return intervals_from_daily(daily, compat, by=("cohort", "location_class"))
+
+
 def _stack(totals: DataFrame, cells: list[tuple[str, str, str]], value: str) -> DataFrame:
     """Turn one row of named totals into one row per ``(cohort, class)`` cell."""
     return totals.select(F.inline(F.array(*[

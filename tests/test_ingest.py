@@ -116,3 +116,20 @@ def test_quoting_cases(spark):
     assert acc[0]["updated_on"] == datetime.datetime(2003, 1, 3, 1, 0, 0)
     reasons = {r["line_no"]: r["reason"] for r in rejected_lines(df).collect()}
     assert reasons == {2: "field_count", 3: "blank", 4: "header", 5: "bad_value"}
+
+
+def test_delivered_files_read_back_as_lines(spark, odd):
+    import tempfile
+    from lunacohort.sources.delivered_files import read_delivered_lines
+    lines = read_table(spark, odd, "crime_report_lines").collect()
+    folder = tempfile.mkdtemp(prefix="run-files-")
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        rows.sort()
+        assert [n for n, _ in rows] == list(range(1, len(rows) + 1))
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(text + "\n" for _, text in rows))
+    got = sorted(map(tuple, read_delivered_lines(spark, folder).collect()))
+    assert got == sorted((r["file_name"], r["line_no"], r["line"]) for r in lines)
