@@ -26,8 +26,9 @@ def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact repeats count as one version. The first and last versions are
     compared on category, place and arrest flag, nulls equal only to nulls.
     """
-    # One shuffle on the incident id serves both aggregations below.
-    reports = read_table(spark, data_dir, "crime_reports").repartition("incident_id")
+    # Copies collapse in the first aggregation before its shuffle, so even an
+    # incident repeated across a large share of the rows costs one row per task.
+    reports = read_table(spark, data_dir, "crime_reports")
     versions = reports.groupBy("incident_id", "updated_on").agg(
         F.first("primary_type").alias("primary_type"),
         F.first("location_description").alias("location_description"),

@@ -54,3 +54,25 @@ def test_interval_matrix_equals_single_presets(spark, odd):
             b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
                        for r in single.collect())
             assert a == b, (cohort, cls)
+
+
+def test_shuffled_join_fallback_gives_same_result(spark, odd, monkeypatch):
+    from lunacohort.operators import broadcast
+    from lunacohort.plans import shares
+    expected = sorted(map(tuple, shares.share_event_indoor(spark, odd).collect()))
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(broadcast.broadcast_if_small, "__defaults__", (None, 1, 0))
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = shares.share_event_indoor(spark, odd)
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(map(tuple, df.collect())) == expected
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
