@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,16 +54,4 @@ def work_dir(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the working folder for one run's output."""
-    base = work_dir(spark)
-    stamp = f"{os.getpid()}-{next(_counter)}"
-    return f"{base}/{name}-{stamp}"
-
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
