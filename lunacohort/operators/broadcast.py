@@ -9,6 +9,37 @@ from pyspark.sql import functions as F
 # Dimensions here are keyed by date or label, so a few narrow columns a row.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Row counts of file sources already counted, keyed by the files' identity
+# (path, length, modification time), so a changed file is counted again.
+_counted: dict[tuple, int] = {}
+
+
+def _file_identity(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    ident = []
+    for name in sorted(files):
+        path = sc._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        ident.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(ident)
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> int:
+    """Rows of ``df``, counted up to ``limit + 1``; remembered for unchanged file sources."""
+    key = _file_identity(df)
+    if key is not None:
+        key = (df.semanticHash(), limit, key)
+        if key in _counted:
+            return _counted[key]
+    rows = df.limit(limit + 1).count()
+    if key is not None:
+        _counted[key] = rows
+    return rows
+
 
 def broadcast_if_small(df: DataFrame, source: DataFrame | None = None, factor: int = 1,
                        max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -16,10 +47,10 @@ def broadcast_if_small(df: DataFrame, source: DataFrame | None = None, factor: i
 
     The bound is ``factor`` times the row count of ``source``, a table that
     ``df`` is derived from with at most ``factor`` output rows per input row
-    (``df`` itself when no source is given). Counting a Parquet source reads
-    only file footers. Beyond the limit the DataFrame is returned unmarked,
-    so the join falls back to a shuffled join that scales with both sides.
+    (``df`` itself when no source is given). Beyond the limit the DataFrame
+    is returned unmarked, so the join falls back to a shuffled join that
+    scales with both sides.
     """
     probe = df if source is None else source
-    bound = probe.limit(max_rows + 1).count() * max(factor, 1)
+    bound = row_count_at_most(probe, max_rows) * max(factor, 1)
     return F.broadcast(df) if bound <= max_rows else df
