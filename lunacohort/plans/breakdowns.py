@@ -77,7 +77,7 @@ def iucr_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                         / (F.col("n_event") + F.col("n_non_event"))))
 
 
-# Reference SQL for the breakdowns.
+# SQL statements of the results of the breakdowns.
 ARREST_RATE_BY_COHORT_SQL = CURRENT_FACTS_SQL + """
 SELECT CASE WHEN near_event THEN 'event' ELSE 'non_event' END AS cohort, category,
   count(*) AS n, count(*) FILTER (WHERE arrest) AS n_arrest,

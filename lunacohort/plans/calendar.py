@@ -47,7 +47,7 @@ def calendar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where("bad_id OR bad_date OR name_mismatch OR repeated")
 
 
-# Reference SQL for the calendar jobs.
+# SQL statements of the results of the calendar jobs.
 _PHASE_ROWS_SQL = """
 WITH phase_rows AS (
   SELECT *,

@@ -31,7 +31,7 @@ def facts(spark: SparkSession, data_dir: str, *extra: str, events: bool = True,
     return df
 
 
-# Reference SQL (DuckDB dialect) for the facts above, used to check the jobs:
+# SQL statement (DuckDB dialect) of the facts above, used to check the jobs:
 # views named after the delivered tables must be registered. It ends inside a
 # WITH clause, so a query appends ", name AS (...)" parts and a final SELECT.
 CURRENT_FACTS_SQL = r"""

@@ -112,7 +112,7 @@ SELECT weekday, count(*) AS n_days, category, CAST(sum(x) AS BIGINT) AS total,
 FROM grid GROUP BY weekday, category"""
 
 
-# Reference SQL for the interval jobs.
+# SQL statements of the results of the interval jobs.
 INTERVAL_EVENT_SQL = _interval_sql("on_event_day")
 INTERVAL_EVENT_INDOOR_SQL = _interval_sql("on_event_day AND is_indoor")
 INTERVAL_EVENT_OUTDOOR_SQL = _interval_sql("on_event_day AND is_outdoor")

@@ -146,7 +146,7 @@ def share_difference_event_vs_rest(spark: SparkSession, data_dir: str) -> DataFr
     return out.withColumn("diff_pct", F.col("pct_event") - F.col("pct_non_event"))
 
 
-# Reference SQL for the all-cohort jobs.
+# SQL statements of the results of the all-cohort jobs.
 COHORT_MATRIX_SQL = CURRENT_FACTS_SQL + """,
 cohorts AS (
   SELECT * FROM (VALUES ('day', 'all'), ('day', 'event'), ('day', 'non_event'),

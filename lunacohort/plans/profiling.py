@@ -111,7 +111,7 @@ def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(Window.partitionBy()))
 
 
-# Reference SQL for the profiling jobs.
+# SQL statements of the results of the profiling jobs.
 LATEST_INCIDENT_VERSION_SQL = """
 SELECT * FROM crime_reports
 QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY updated_on DESC) = 1"""

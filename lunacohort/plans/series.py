@@ -156,7 +156,7 @@ def incidents_by_lunar_phase(spark: SparkSession, data_dir: str) -> DataFrame:
                     "category", "n"))
 
 
-# Reference SQL for the series jobs.
+# SQL statements of the results of the series jobs.
 DAILY_CATEGORY_COUNTS_SQL = CURRENT_FACTS_SQL + """
 SELECT incident_date, category, count(*) AS n FROM facts
 WHERE has_category AND incident_date IS NOT NULL GROUP BY ALL"""

@@ -75,7 +75,7 @@ SELECT category, n, CAST(n AS DOUBLE) * 100 / sum(n) OVER () AS pct,
 FROM counts"""
 
 
-# Reference SQL for each share job, over views named after the tables.
+# SQL statements of the results of each share job, over views named after the tables.
 SHARE_ALL_SQL = _share_sql("true")
 SHARE_EVENT_SQL = _share_sql("near_event")
 SHARE_NON_EVENT_SQL = _share_sql("NOT near_event")

@@ -105,7 +105,7 @@ def bootstrap_event_mean_interval(spark: SparkSession, data_dir: str,
                                     level), schema)
 
 
-# Reference SQL for the chi-square statistic.
+# SQL statements of the results of the chi-square statistic.
 CHI_SQUARE_EVENT_INDEPENDENCE_SQL = CURRENT_FACTS_SQL + """,
 counts AS (
   SELECT category, count(*) FILTER (WHERE near_event) AS o_e,

@@ -60,6 +60,6 @@ def stream_event_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.latest_alerts(spark, root)
 
 
-# Reference SQL for the count kept by the category stream.
+# SQL statements of the results of the count kept by the category stream.
 STREAM_CATEGORY_COUNTS_SQL = CURRENT_FACTS_SQL + """
 SELECT category, count(*) AS n FROM facts WHERE has_category GROUP BY category"""

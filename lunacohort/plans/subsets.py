@@ -49,7 +49,7 @@ def _subset_sql(condition: str) -> str:
 SELECT incident_id, incident_date, category, location_description FROM facts WHERE {condition}"""
 
 
-# Reference SQL for the subsets.
+# SQL statements of the results of the subsets.
 INCIDENTS_ON_EVENT_DAY_SQL = _subset_sql("on_event_day")
 INCIDENTS_OFF_EVENT_DAY_SQL = _subset_sql("incident_date IS NOT NULL AND NOT on_event_day")
 INCIDENTS_NEAR_EVENT_SQL = _subset_sql("near_event")

@@ -73,7 +73,7 @@ SELECT c.weekday, d.n_days, c.category, c.n,
 FROM counts c JOIN days d ON c.weekday = d.weekday"""
 
 
-# Reference SQL for the weekday jobs.
+# SQL statements of the results of the weekday jobs.
 WEEKDAY_SHARE_ALL_SQL = _weekday_share_sql("true")
 WEEKDAY_SHARE_EVENT_SQL = _weekday_share_sql("on_event_day")
 WEEKDAY_SHARE_NON_EVENT_SQL = _weekday_share_sql("NOT on_event_day")
