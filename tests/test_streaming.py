@@ -88,3 +88,22 @@ def test_ingest_stream_matches_batch_ingest(spark, odd):
 def test_stream_table_picks_only_its_files(spark, odd):
     df = stream_table(spark, odd, "crime_reports")
     assert df.isStreaming
+
+
+def test_alerts_exceed_baseline_inside_windows(spark, sf0001):
+    from lunacohort.plans import calendar, intervals, streams
+    alerts = streams.stream_event_window_alerts(spark, sf0001).toPandas()
+    windows = {r[0] for r in calendar.event_window_dates(spark, sf0001).collect()}
+    base = {(r["weekday"], r["category"]): r["mean"] + r["half_width"]
+            for r in intervals.interval_non_event(spark, sf0001).collect()}
+    daily = {(r["incident_date"], r["category"]): r["n"]
+             for r in series.daily_category_counts(spark, sf0001).collect()}
+    assert len(alerts) > 0
+    for r in alerts.itertuples():
+        assert r.incident_date in windows
+        assert r.n > r.baseline_high
+        assert r.baseline_high == base[(r.weekday, r.category)]
+        assert r.n == daily[(r.incident_date, r.category)]
+    expected = {k for k, n in daily.items() if k[0] in windows
+                and (k[0].strftime("%A"), k[1]) in base and n > base[(k[0].strftime("%A"), k[1])]}
+    assert set(zip(alerts.incident_date, alerts.category)) == expected
