@@ -15,6 +15,7 @@ from lunacohort.operators.stats import (
     permutation_counts,
 )
 from lunacohort.plans.inputs import CURRENT_FACTS_SQL, facts
+from lunacohort.session import work_dir
 
 N_PERMUTATIONS = 10_000
 PERMUTATION_CHUNKS = 16
@@ -65,7 +66,10 @@ def permutation_test_event_share(spark: SparkSession, data_dir: str,
     draws its share of the permutations with its own seed; Spark then sums
     the exceedance counts per category.
     """
-    matrix = _daily_matrix(spark, data_dir)
+    # The matrix is written once to the shared checkpoint folder: the size
+    # check and the permutation tasks then read it instead of recomputing it.
+    work_dir(spark)
+    matrix = _daily_matrix(spark, data_dir).checkpoint(eager=True)
     cells = matrix.count()
     if cells > MAX_MATRIX_CELLS:
         raise ValueError(f"daily matrix has {cells} cells, above {MAX_MATRIX_CELLS}")
