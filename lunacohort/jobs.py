@@ -2,8 +2,9 @@
 
     python -m lunacohort.jobs share_event --data /path/to/tables --out /path/to/results
 
-Tables are written as Parquet folders and reports as one text file,
-replacing the previous run's output at the same place. ``--report`` writes
+Tables are written as Parquet folders and reports as one text file, each
+run in a new ``run-<time>-<id>`` folder under ``--out``; the newest run is
+the current result, so a run replaces the last one without deleting it. ``--report`` writes
 the text report of a share, weekday share or interval job instead of its
 table.
 """
@@ -57,25 +58,28 @@ TEXT_JOBS = {"share_report_text", "weekday_share_report_text", "interval_report_
              "results_csv_export"}
 
 
-def run(spark: SparkSession, job: str, data_dir: str, out: str, report: bool = False) -> None:
-    """Compute ``job`` over the tables in ``data_dir`` and write it to ``out``."""
+def run(spark: SparkSession, job: str, data_dir: str, out: str, report: bool = False) -> str:
+    """Compute ``job`` over the tables in ``data_dir`` and write it as a new run under ``out``.
+
+    Returns the run folder; the newest run folder under ``out`` is the
+    current result and earlier runs are left in place.
+    """
     if report and job in reports.SHARE_TITLES:
-        write_report(reports.share_report_for(spark, data_dir, job), out)
-    elif report and job in reports.WEEKDAY_TITLES:
-        write_report(reports.weekday_share_report_for(spark, data_dir, job), out)
-    elif report and job in reports.INTERVAL_TITLES:
-        write_report(reports.interval_report_for(spark, data_dir, job), out)
-    elif job in TEXT_JOBS:
-        write_report(JOBS[job](spark, data_dir), out)
-    else:
-        write_table(JOBS[job](spark, data_dir), out)
+        return write_report(reports.share_report_for(spark, data_dir, job), out)
+    if report and job in reports.WEEKDAY_TITLES:
+        return write_report(reports.weekday_share_report_for(spark, data_dir, job), out)
+    if report and job in reports.INTERVAL_TITLES:
+        return write_report(reports.interval_report_for(spark, data_dir, job), out)
+    if job in TEXT_JOBS:
+        return write_report(JOBS[job](spark, data_dir), out)
+    return write_table(JOBS[job](spark, data_dir), out)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data", required=True, help="folder with <table>.parquet inputs")
-    parser.add_argument("--out", required=True, help="output folder, replaced on each run")
+    parser.add_argument("--out", required=True, help="output folder; each run adds a run folder")
     parser.add_argument("--report", action="store_true", help="write the text report")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)

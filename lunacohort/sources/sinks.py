@@ -1,23 +1,84 @@
-"""Writers for reports and result tables."""
+"""Writers for reports and result tables.
+
+Outputs never delete anything: each run writes a new folder
+``<path>/run-<UTC time>-<id>`` and the newest such folder is the current
+result (``latest_run``). Streaming batches are written to a staging folder
+and renamed into their final place only if no earlier attempt got there,
+which keeps a replayed batch from doubling or removing output.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+RUN_PREFIX = "run-"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def new_run_path(path: str) -> str:
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_report(lines: DataFrame, path: str) -> None:
-    """Write ``(line_no, line)`` rows as one ordered text file, replacing the last run.
+def latest_run(spark: SparkSession, path: str) -> str:
+    """The newest run folder under ``path``."""
+    fs, jpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)
+             if s.isDirectory() and s.getPath().getName().startswith(RUN_PREFIX)]
+    if not names:
+        raise FileNotFoundError(f"no run under {path}")
+    return f"{path.rstrip('/')}/{max(names)}"
+
+
+def write_report(lines: DataFrame, path: str) -> str:
+    """Write ``(line_no, line)`` rows as one ordered text file in a new run folder.
 
     Reports are small, so they are gathered into one partition and sorted
-    there; the folder holds a single part file.
+    there; the run folder holds a single part file. Returns the folder.
     """
+    run = new_run_path(path)
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("overwrite").text(path))
+     .write.text(run))
+    return run
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a result table as Parquet, replacing the last run."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a result table as Parquet in a new run folder; returns the folder."""
+    run = new_run_path(path)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(run)
+    return run
+
+
+def write_once(df: DataFrame, final_path: str) -> bool:
+    """Write ``df`` as Parquet at ``final_path`` unless an earlier attempt already did.
+
+    The data goes to a staging folder beside the target (its name starts
+    with ``_``, so readers skip it) and is renamed into place, so the target
+    is either absent or complete. Returns whether this call wrote it.
+    """
+    spark = df.sparkSession
+    fs, target = _fs(spark, final_path)
+    if fs.exists(target):
+        return False
+    parent = target.getParent()
+    staging = f"{parent.toString()}/_staging/{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    fs.mkdirs(parent)
+    _, jstaging = _fs(spark, staging)
+    if fs.rename(jstaging, target):
+        return True
+    if fs.exists(target):
+        fs.delete(jstaging, True)
+        return False
+    raise OSError(f"could not move {staging} to {final_path}")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lunacohort.functions import has_text, weekday_name
+from lunacohort.sources.sinks import write_once
 from lunacohort.streaming.common import batch_path, run_available
 from lunacohort.streaming.current_table import CurrentTableBatches
 
@@ -40,20 +41,19 @@ class AlertBatches(CurrentTableBatches):
         counts = (deltas.join(keys, ["incident_date", "category"], "left_semi")
                   .where(has_text("category"))
                   .groupBy("incident_date", "category").agg(F.sum("delta").alias("n")))
-        (counts.withColumn("weekday", weekday_name("incident_date"))
-         .join(F.broadcast(baseline), ["weekday", "category"])
-         .where(F.col("n") > F.col("baseline_high"))
-         .select("incident_date", "weekday", "category", F.col("n").cast("bigint"),
-                 "baseline_high")
-         .write.mode("overwrite").parquet(batch_path(self.alerts, batch_id)))
+        write_once(counts.withColumn("weekday", weekday_name("incident_date"))
+                   .join(F.broadcast(baseline), ["weekday", "category"])
+                   .where(F.col("n") > F.col("baseline_high"))
+                   .select("incident_date", "weekday", "category", F.col("n").cast("bigint"),
+                           "baseline_high"), batch_path(self.alerts, batch_id))
 
 
 def prepare(spark: SparkSession, root: str, window_dates: DataFrame, baseline: DataFrame) -> None:
     """Write the window dates and baseline the alert batches compare against."""
-    window_dates.write.mode("overwrite").parquet(f"{root}/window_dates")
-    (baseline.select("weekday", "category",
-                     (F.col("mean") + F.col("half_width")).alias("baseline_high"))
-     .write.mode("overwrite").parquet(f"{root}/baseline"))
+    write_once(window_dates, f"{root}/window_dates")
+    write_once(baseline.select("weekday", "category",
+                               (F.col("mean") + F.col("half_width")).alias("baseline_high")),
+               f"{root}/baseline")
 
 
 def run_alerts(spark: SparkSession, source: DataFrame, root: str):

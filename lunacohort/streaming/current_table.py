@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lunacohort.functions import has_text, lenient_date
 from lunacohort.operators.current import latest_version
+from lunacohort.sources.sinks import write_once
 from lunacohort.sources.tables import CRIME_REPORT_COLUMNS
 from lunacohort.streaming.common import batch_path, path_exists, run_available, stream_table
 
@@ -49,18 +50,16 @@ class CurrentTableBatches:
         newer = joined.where(F.col("old_updated_on").isNull()
                              | (F.col("updated_on") > F.col("old_updated_on"))).persist()
         try:
-            newer.select(*CRIME_REPORT_COLUMNS).write.mode("overwrite").parquet(
-                batch_path(self.versions, batch_id))
+            write_once(newer.select(*CRIME_REPORT_COLUMNS), batch_path(self.versions, batch_id))
             added = newer.select(F.col("primary_type").alias("category"),
                                  lenient_date("date_text").alias("incident_date"),
                                  F.lit(1).alias("delta"))
             removed = newer.where(F.col("old_updated_on").isNotNull()).select(
                 F.col("old_category").alias("category"),
                 lenient_date("old_date_text").alias("incident_date"), F.lit(-1).alias("delta"))
-            (added.unionByName(removed)
-             .groupBy("category", "incident_date").agg(F.sum("delta").alias("delta"))
-             .where(F.col("delta") != 0)
-             .write.mode("overwrite").parquet(batch_path(self.deltas, batch_id)))
+            write_once(added.unionByName(removed)
+                       .groupBy("category", "incident_date").agg(F.sum("delta").alias("delta"))
+                       .where(F.col("delta") != 0), batch_path(self.deltas, batch_id))
         finally:
             newer.unpersist()
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lunacohort.sources.incident_lines import parse_csv_lines
+from lunacohort.sources.sinks import write_once
 from lunacohort.streaming.common import batch_path, run_available, stream_table
 
 
@@ -25,11 +26,11 @@ class IngestBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_csv_lines(batch).persist()
         try:
-            (parsed.where(F.col("reason").isNull()).drop("line", "reason")
-             .write.mode("overwrite").parquet(batch_path(self.accepted, batch_id)))
-            (parsed.where(F.col("reason").isNotNull())
-             .select("file_name", "line_no", "line", "reason")
-             .write.mode("overwrite").parquet(batch_path(self.rejected, batch_id)))
+            write_once(parsed.where(F.col("reason").isNull()).drop("line", "reason"),
+                       batch_path(self.accepted, batch_id))
+            write_once(parsed.where(F.col("reason").isNotNull())
+                       .select("file_name", "line_no", "line", "reason"),
+                       batch_path(self.rejected, batch_id))
         finally:
             parsed.unpersist()
 

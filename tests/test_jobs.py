@@ -7,26 +7,28 @@ import tempfile
 
 from lunacohort.jobs import JOBS, run
 from lunacohort.plans import ingest
+from lunacohort.sources.sinks import latest_run
 from lunacohort.sources.tables import read_table
 
 
 def test_report_written_as_one_ordered_file(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "share_event")
-    run(spark, "share_event", sf0001, out, report=True)
-    run(spark, "share_event", sf0001, out, report=True)
-    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    first = run(spark, "share_event", sf0001, out, report=True)
+    second = run(spark, "share_event", sf0001, out, report=True)
+    assert latest_run(spark, out) == second != first
+    parts = [p for p in os.listdir(second) if p.startswith("part-")]
     assert len(parts) == 1
-    with open(os.path.join(out, parts[0]), encoding="utf-8") as fh:
+    with open(os.path.join(second, parts[0]), encoding="utf-8") as fh:
         text = fh.read().splitlines()
     expected = [r.line for r in JOBS["share_report_text"](spark, sf0001).orderBy("line_no").collect()]
     assert text == expected
 
 
-def test_table_written_and_replaced(spark, sf0001):
+def test_table_written_as_new_run(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "current")
     run(spark, "latest_incident_version", sf0001, out)
     run(spark, "latest_incident_version", sf0001, out)
-    written = spark.read.parquet(out)
+    written = spark.read.parquet(latest_run(spark, out))
     assert written.count() == JOBS["latest_incident_version"](spark, sf0001).count()
 
 
