@@ -31,6 +31,7 @@ from lunacohort.plans import (
     subsets,
     weekdays,
 )
+from lunacohort.plans import inputs
 from lunacohort.session import build_session
 from lunacohort.sources.sinks import write_report, write_table
 
@@ -47,13 +48,15 @@ def _public_jobs(*modules) -> dict[str, Job]:
                     or getattr(fn, "__module__", "") != module.__name__):
                 continue
             required = code.co_argcount - len(fn.__defaults__ or ())
-            if code.co_varnames[:2] == ("spark", "data_dir") and required == 2:
+            if (code.co_varnames[:2] == ("spark", "data_dir") and required == 2
+                    and name not in ("facts", "full_moons", "current_incidents")):
                 jobs[name] = fn
     return jobs
 
 
-JOBS: dict[str, Job] = _public_jobs(approx, breakdowns, calendar, ingest, intervals, matrix,
-                                    profiling, reports, series, shares, stats, subsets, weekdays)
+JOBS: dict[str, Job] = _public_jobs(approx, breakdowns, calendar, ingest, inputs, intervals,
+                                    matrix, profiling, reports, series, shares, stats, subsets,
+                                    weekdays)
 TEXT_JOBS = {"share_report_text", "weekday_share_report_text", "interval_report_text",
              "results_csv_export"}
 

@@ -1,4 +1,11 @@
-"""Inputs every analysis starts from."""
+"""Inputs every analysis starts from.
+
+By default the current incidents are derived from ``crime_reports`` on
+every job (one shuffle on the incident id). A team running many analyses
+can instead write the current facts once with ``current_facts_table`` and
+point the session setting ``spark.lunacohort.currentFacts`` at that
+folder: jobs then read it directly and skip the deduplication shuffle.
+"""
 
 from __future__ import annotations
 
@@ -20,10 +27,40 @@ def full_moons(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_dates(read_table(spark, data_dir, "moon_phases"))
 
 
+CURRENT_FACTS_SETTING = "spark.lunacohort.currentFacts"
+# Incident columns kept in the written current facts, beyond the parsed ones.
+FACT_EXTRAS = ("date_text", "arrest", "domestic", "district", "beat", "iucr", "block")
+
+
+def current_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed current incidents with every column the analyses use, to be written once.
+
+    Write it with ``jobs.run`` and name the written folder in
+    ``spark.lunacohort.currentFacts``.
+    """
+    return latest_version(incident_facts(read_table(spark, data_dir, "crime_reports"),
+                                         *FACT_EXTRAS))
+
+
+def _stored_facts(spark: SparkSession, *extra: str) -> DataFrame | None:
+    folder = spark.conf.get(CURRENT_FACTS_SETTING, None)
+    if not folder:
+        return None
+    missing = [c for c in extra if c not in FACT_EXTRAS + ("updated_on", "incident_id")]
+    if missing:
+        raise ValueError(f"stored current facts lack {missing}")
+    stored = spark.read.parquet(folder)
+    base = ["incident_id", "updated_on", "incident_date", "weekday", "category",
+            "has_category", "location_description"]
+    return stored.select(*base, *[c for c in extra if c not in base])
+
+
 def facts(spark: SparkSession, data_dir: str, *extra: str, events: bool = True,
           locations: bool = False, before: int = 1, after: int = 1) -> DataFrame:
     """Current incidents with parsed date, weekday, category and cohort flags."""
-    df = latest_version(incident_facts(read_table(spark, data_dir, "crime_reports"), *extra))
+    df = _stored_facts(spark, *extra)
+    if df is None:
+        df = latest_version(incident_facts(read_table(spark, data_dir, "crime_reports"), *extra))
     if events:
         df = with_event_flags(df, read_table(spark, data_dir, "moon_phases"), before, after)
     if locations:
