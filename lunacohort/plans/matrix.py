@@ -65,6 +65,23 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
+def share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category shares for every window, cohort and location class from one pass.
+
+    The cohort matrix is summed over weekdays; ``pct`` and ``position`` are
+    taken within each ``(window, cohort, location_class)`` group, exactly as
+    the single share jobs define them.
+    """
+    counts = (cohort_matrix(spark, data_dir)
+              .groupBy("window", "cohort", "location_class", "category")
+              .agg(F.sum("n").alias("n")))
+    group = Window.partitionBy("window", "cohort", "location_class")
+    return (counts
+            .withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(group))
+            .withColumn("position", F.row_number().over(
+                group.orderBy(F.col("n").asc(), F.col("category").asc())).cast("int")))
+
+
 def interval_matrix(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
     """Weekday intervals for every exact-day cohort and location class in one pass.
 

@@ -78,3 +78,19 @@ def test_shuffled_join_fallback_gives_same_result(spark, odd, monkeypatch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_share_matrix_equals_single_presets(spark, odd):
+    from lunacohort.plans import matrix, shares
+    whole = matrix.share_matrix(spark, odd)
+    cases = {("pm1", "all", "any"): shares.share_all, ("pm1", "event", "any"): shares.share_event,
+             ("pm1", "non_event", "indoor"): shares.share_non_event_indoor,
+             ("pm1", "event", "outdoor"): shares.share_event_outdoor,
+             ("day", "event", "any"): shares.share_event_exact_day}
+    for (window, cohort, cls), job in cases.items():
+        part = whole.where((whole.window == window) & (whole.cohort == cohort)
+                           & (whole.location_class == cls)).select(
+            "category", "n", "pct", "position")
+        a = sorted((c, n, round(p, 9), pos) for c, n, p, pos in part.collect())
+        b = sorted((c, n, round(p, 9), pos) for c, n, p, pos in job(spark, odd).collect())
+        assert a == b, (window, cohort, cls)
