@@ -133,3 +133,18 @@ def test_delivered_files_read_back_as_lines(spark, odd):
             fh.write("".join(text + "\n" for _, text in rows))
     got = sorted(map(tuple, read_delivered_lines(spark, folder).collect()))
     assert got == sorted((r["file_name"], r["line_no"], r["line"]) for r in lines)
+
+
+def test_append_delivered_adds_versions_and_quarantines(spark, odd):
+    import tempfile
+    from lunacohort.operators.current import latest_version
+    folder = tempfile.mkdtemp(prefix="run-")
+    table, quarantine = os.path.join(folder, "incidents"), os.path.join(folder, "rejects")
+    lines = read_table(spark, odd, "crime_report_lines")
+    ingest.append_delivered(lines, table, quarantine)
+    ingest.append_delivered(lines, table, quarantine)
+    accepted = ingest.ingest_incident_csv(spark, odd)
+    assert spark.read.parquet(table).count() == 2 * accepted.count()
+    assert spark.read.parquet(quarantine).count() == 2 * ingest.reject_incident_lines(spark, odd).count()
+    once = latest_version(accepted.drop("file_name", "line_no")).count()
+    assert latest_version(spark.read.parquet(table)).count() == once
