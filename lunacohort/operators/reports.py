@@ -19,6 +19,8 @@ SHARE_CSV_HEADER = "Type,Number,% of Total"
 WEEKDAY_SHARE_CSV_HEADER = "Day Of Week,Type,Number,% of Total"
 INTERVAL_CSV_HEADER = "Day Of Week,Type,Number,Ave,StdDev,ConfIntv"
 BLOCK_RULE = "=" * 12
+# Row key that sorts after every category line of a block (blank lines closing it).
+AFTER_ROWS = 1_000_000
 
 
 def _line(section: int, block, row, text) -> Column:
@@ -118,7 +120,7 @@ def interval_report(stats: DataFrame, title: str, subtitle: str) -> DataFrame:
         _line(1, F.col("pos"), -2, F.concat(F.col("weekday"), F.lit(" (Occurrences "), n_days,
                                             F.lit(")"))),
         _line(1, F.col("pos"), -1, BLOCK_RULE),
-        _line(1, F.col("pos"), 100000, ""), _line(1, F.col("pos"), 100001, ""))
+        _line(1, F.col("pos"), AFTER_ROWS, ""), _line(1, F.col("pos"), AFTER_ROWS + 1, ""))
     ranked = stats.withColumn("_row", F.row_number().over(
         Window.partitionBy("weekday").orderBy("category")))
     wd = _weekday_no(F.col("weekday")) - 1
