@@ -4,8 +4,9 @@ Every micro-batch keeps, per incident, its newest version in the batch and
 compares it with the newest version stored so far. Newer versions are
 appended to a version log; for each one, count deltas are logged too: +1
 for the new version's (category, date) and -1 for the version it replaces.
-The current table is the newest logged version per incident, and category
-or daily counts are sums of the deltas, so an incident moves when a later
+The current table is the newest logged version per incident (read from the
+latest compacted snapshot plus the batches since), and category or daily
+counts are sums of the deltas, so an incident moves when a later
 version changes its category or date. Versions arriving out of order never
 replace a later one.
 """
@@ -22,18 +23,21 @@ from lunacohort.sources.tables import CRIME_REPORT_COLUMNS
 from lunacohort.streaming.common import batch_path, path_exists, run_available, stream_table
 
 
+# Micro-batches between compacted snapshots of the version log.
+COMPACT_EVERY = 20
+
+
 class CurrentTableBatches:
     """``foreachBatch`` handler that maintains the version and delta logs under ``root``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int = COMPACT_EVERY):
         self.versions = f"{root}/versions"
         self.deltas = f"{root}/deltas"
+        self.snapshots = f"{root}/snapshots"
+        self.compact_every = compact_every
 
     def stored_versions(self, spark: SparkSession, before_batch: int) -> DataFrame | None:
-        if not path_exists(spark, self.versions):
-            return None
-        log = spark.read.parquet(self.versions)
-        return log.where(F.col("batch_id") < before_batch).drop("batch_id")
+        return stored_versions(spark, self.versions, self.snapshots, before_batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -62,6 +66,40 @@ class CurrentTableBatches:
                        .where(F.col("delta") != 0), batch_path(self.deltas, batch_id))
         finally:
             newer.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            snapshot = latest_version(self.stored_versions(spark, batch_id + 1))
+            write_once(snapshot, f"{self.snapshots}/upto={batch_id}")
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str, before_batch: int) -> int | None:
+    if not path_exists(spark, snapshots):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("upto=")]
+    done = [b for b in done if b < before_batch]
+    return max(done) if done else None
+
+
+def stored_versions(spark: SparkSession, versions: str, snapshots: str,
+                    before_batch: int | None = None) -> DataFrame | None:
+    """Versions logged before ``before_batch``: the newest snapshot plus later batches.
+
+    Snapshots hold the newest version per incident up to a batch; reading
+    one instead of every earlier batch keeps each lookup to one compacted
+    table and the batches since.
+    """
+    if not path_exists(spark, versions):
+        return None
+    limit = before_batch if before_batch is not None else 2 ** 62
+    upto = _latest_snapshot(spark, snapshots, limit)
+    log = spark.read.parquet(versions).where(F.col("batch_id") < limit)
+    if upto is None:
+        return log.drop("batch_id")
+    recent = log.where(F.col("batch_id") > upto).drop("batch_id")
+    return spark.read.parquet(f"{snapshots}/upto={upto}").unionByName(recent)
 
 
 def run_current_table(spark: SparkSession, source: DataFrame, root: str):
@@ -72,7 +110,7 @@ def run_current_table(spark: SparkSession, source: DataFrame, root: str):
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of every incident seen by the stream."""
-    return latest_version(spark.read.parquet(f"{root}/versions").drop("batch_id"))
+    return latest_version(stored_versions(spark, f"{root}/versions", f"{root}/snapshots"))
 
 
 def _deltas(spark: SparkSession, root: str) -> DataFrame:

@@ -58,15 +58,17 @@ def test_current_table_survives_restart(spark, odd, reverse):
     assert rows(current_table.category_counts(spark, root)) == rows(expected)
 
 
-def test_replayed_batch_changes_nothing(spark, odd):
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_replayed_batch_changes_nothing(spark, odd, compact_every):
     root = tempfile.mkdtemp(prefix="run-stream-")
     reports = read_table(spark, odd, "crime_reports")
-    handler = current_table.CurrentTableBatches(root)
-    first, second = reports.randomSplit([0.5, 0.5], seed=3)
+    handler = current_table.CurrentTableBatches(root, compact_every)
+    first, second, third = reports.randomSplit([0.4, 0.3, 0.3], seed=3)
     handler(first, 0)
     handler(second, 1)
+    handler(third, 2)
     before = rows(current_table.category_counts(spark, root))
-    handler(second, 1)
+    handler(third, 2)
     assert rows(current_table.category_counts(spark, root)) == before
     assert rows(current_table.current_table(spark, root)) == rows(latest_version(reports))
 
