@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lunacohort.functions import has_text, weekday_name
 from lunacohort.sources.sinks import write_once
 from lunacohort.streaming.common import batch_path, run_available
-from lunacohort.streaming.current_table import CurrentTableBatches
+from lunacohort.streaming.current_table import CurrentTableBatches, stored_deltas
 
 
 class AlertBatches(CurrentTableBatches):
@@ -31,9 +31,9 @@ class AlertBatches(CurrentTableBatches):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
         spark = batch.sparkSession
-        deltas = spark.read.parquet(self.deltas).where(F.col("batch_id") <= batch_id)
-        touched = (deltas.where(F.col("batch_id") == batch_id)
+        touched = (spark.read.parquet(self.deltas).where(F.col("batch_id") == batch_id)
                    .select("incident_date", "category").distinct())
+        deltas = stored_deltas(spark, self.deltas, self.delta_snapshots, batch_id + 1)
         windows = spark.read.parquet(f"{self.root}/window_dates")
         baseline = spark.read.parquet(f"{self.root}/baseline")
         keys = touched.join(F.broadcast(windows), touched["incident_date"] == windows["window_date"],

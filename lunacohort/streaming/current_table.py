@@ -34,6 +34,7 @@ class CurrentTableBatches:
         self.versions = f"{root}/versions"
         self.deltas = f"{root}/deltas"
         self.snapshots = f"{root}/snapshots"
+        self.delta_snapshots = f"{root}/delta_snapshots"
         self.compact_every = compact_every
 
     def stored_versions(self, spark: SparkSession, before_batch: int) -> DataFrame | None:
@@ -69,6 +70,10 @@ class CurrentTableBatches:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             snapshot = latest_version(self.stored_versions(spark, batch_id + 1))
             write_once(snapshot, f"{self.snapshots}/upto={batch_id}")
+            totals = (stored_deltas(spark, self.deltas, self.delta_snapshots, batch_id + 1)
+                      .groupBy("category", "incident_date").agg(F.sum("delta").alias("delta"))
+                      .where(F.col("delta") != 0))
+            write_once(totals, f"{self.delta_snapshots}/upto={batch_id}")
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str, before_batch: int) -> int | None:
@@ -102,6 +107,18 @@ def stored_versions(spark: SparkSession, versions: str, snapshots: str,
     return spark.read.parquet(f"{snapshots}/upto={upto}").unionByName(recent)
 
 
+def stored_deltas(spark: SparkSession, deltas: str, snapshots: str,
+                  before_batch: int | None = None) -> DataFrame:
+    """Count deltas logged before ``before_batch``: the newest summed snapshot plus later batches."""
+    limit = before_batch if before_batch is not None else 2 ** 62
+    upto = _latest_snapshot(spark, snapshots, limit)
+    log = spark.read.parquet(deltas).where(F.col("batch_id") < limit)
+    if upto is None:
+        return log.drop("batch_id")
+    recent = log.where(F.col("batch_id") > upto).drop("batch_id")
+    return spark.read.parquet(f"{snapshots}/upto={upto}").unionByName(recent)
+
+
 def run_current_table(spark: SparkSession, source: DataFrame, root: str):
     """Run the stream over everything available; rerunning resumes where it stopped."""
     writer = source.writeStream.foreachBatch(CurrentTableBatches(root))
@@ -114,7 +131,7 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _deltas(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.parquet(f"{root}/deltas").drop("batch_id")
+    return (stored_deltas(spark, f"{root}/deltas", f"{root}/delta_snapshots")
             .where(has_text("category")))
 
 
