@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunacohort.llm.words import NOT_ALPHANUMERIC, Words, slices, split_words
+from lunacohort.llm.words import NOT_ALPHANUMERIC, Words, expand, slices, split_words
 
 WINDOW_WORDS = 10
 #: Item text that goes into one index.
@@ -42,14 +42,6 @@ class WindowIndex:
     items: np.ndarray  # item ids as text
 
 
-def expand(first: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Members of the groups `which`, where group i is first[i] to first[i + 1], and each one's place in `which`."""
-    counts = first[which + 1] - first[which]
-    source = np.repeat(np.arange(len(which)), counts)
-    within = np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return first[which][source] + within, source
-
-
 def item_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and length of each window; an item of fewer words is one window."""
     starts, lengths = [], []
