@@ -8,6 +8,7 @@ parts are already known to the task.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -78,6 +79,12 @@ class TextEncoder:
         return self.ids[entry], np.diff(ends[np.searchsorted(start, text_start)])
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(definition: str) -> TextEncoder:
+    """One encoder a process, so that later tasks find the parts that earlier ones have encoded."""
+    return TextEncoder(definition)
+
+
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Add `end_id` behind the ids of each text."""
     return np.insert(ids, np.cumsum(counts), end_id), counts + 1

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lunacohort.llm.token_ids import TextEncoder, tokenizer_json, with_end
+from lunacohort.llm.token_ids import shared_encoder, tokenizer_json, with_end
 from lunacohort.llm.wavelet import WaveletMatrix, build
 from lunacohort.llm.words import slices
 from lunacohort.session import fresh_path
@@ -26,7 +26,7 @@ _SHARDS = "part int, run int, n_tokens long, doc_ids array<long>, doc_tokens arr
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, run = TextEncoder(definition), TaskContext.get().partitionId(), 0
+    encoder, part, run = shared_encoder(definition), TaskContext.get().partitionId(), 0
     held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
     def shard() -> pa.RecordBatch:
