@@ -43,7 +43,8 @@ def sentence_ends(definition: str) -> np.ndarray:
 def best_cuts(place: np.ndarray, price: np.ndarray, size: int) -> list[int]:
     """Cuts of least total cost from the first place to the last, at most `size` apart.
 
-    A stretch of n ids costs `size` - n for padding, and the price of the cut that ends it.
+    A stretch of n ids costs `size` - n for padding, and the price of the cut that ends it. The last
+    stretch is free: what is left there is not padded but goes on or is cut further.
     """
     places, prices = place.tolist(), price.tolist()
     cost, back = [0] * len(places), [0] * len(places)
@@ -59,6 +60,9 @@ def best_cuts(place: np.ndarray, price: np.ndarray, size: int) -> list[int]:
             queue.pop()
         queue.append((own, i, here))
     cuts, i = [places[-1]], len(places) - 1
+    if i:
+        near = range(int(np.searchsorted(place, places[-1] - size)), i)
+        back[i] = min(near, key=cost.__getitem__)
     while i:
         i = back[i]
         cuts.append(places[i])

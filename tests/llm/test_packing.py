@@ -20,8 +20,9 @@ def test_cuts_have_least_cost(steps, size):
     for i in range(1, len(place)):
         best.append(min(best[j] + size - (place[i] - place[j]) + price[i] for j in range(i) if place[i] - place[j] <= size))
     cuts = packing.best_cuts(place, price, size)
-    cost = sum(size - (b - a) + price[place.tolist().index(b)] for a, b in zip(cuts, cuts[1:], strict=False))
-    assert cuts[0] == 0 and cuts[-1] == place[-1] and cost == best[-1]
+    cost = sum(size - (b - a) + price[place.tolist().index(b)] for a, b in zip(cuts[:-1], cuts[1:-1], strict=False))
+    assert cuts[0] == 0 and cuts[-1] == place[-1] and np.diff(cuts).max() <= size
+    assert cost == min(best[j] for j in range(len(place) - 1) if place[-1] - place[j] <= size)
 
 
 def check(spark, rows, size):
