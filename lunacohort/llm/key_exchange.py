@@ -26,11 +26,11 @@ def partitions(spark: SparkSession) -> int:
 
 
 def deal(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """`part`, `id`, `text` and the whole `row` of each document. Rows without an id come after all others."""
+    """`part`, `id`, `text` and, as `row`, the other columns of each document. Rows without an id come after all others."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = max(partitions(docs.sparkSession), -(-total // PART_BYTES))
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    return docs.select(F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"), key.alias("id"), F.col(text).alias("text"), F.struct(*docs.columns).alias("row"))
+    return docs.select(F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"), key.alias("id"), F.col(text).alias("text"), F.struct(*(c for c in docs.columns if c != text)).alias("row"))
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -54,13 +54,16 @@ def blocks(part: int, keys: np.ndarray, buckets: int, notes: np.ndarray | None =
     })
 
 
+def _notes(table: pa.Table) -> np.ndarray | None:
+    if not table.num_rows or table["notes"].null_count:
+        return None
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(n, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1) for n in table["notes"].to_pylist()])
+
+
 def answers(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray | None], np.ndarray]) -> pa.Table:
     """Answer the blocks of one bucket: `choose` marks entries of all keys and notes, a key coming once for each part."""
     keys = [unpack(k) for k in table["keys"].to_pylist()]
-    notes = None
-    if table["notes"].null_count == 0 and len(keys):
-        notes = np.concatenate([np.ascontiguousarray(np.frombuffer(n, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1) for n in table["notes"].to_pylist()])
-    chosen = choose(np.concatenate(keys), notes)
+    chosen = choose(np.concatenate(keys), _notes(table))
     own = np.split(chosen, np.cumsum([len(k) for k in keys])[:-1])
     rows = [(p, pack(k[c])) for p, k, c in zip(table["part"].to_pylist(), keys, own, strict=True) if c.any()]
     return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary())})

@@ -113,7 +113,7 @@ def _cut(table: pa.Table, answer: pa.Table) -> pa.Table:
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each row of `docs` as a struct `row`, with `kept_text`, `n_words` before the cut and `n_removed`.
+    """The other columns of each row of `docs` as a struct `row`, with `kept_text`, `n_words` before the cut and `n_removed`.
 
     A word goes if any run of `WINDOW` words around it also begins in a document with a smaller id, as
     delivered. Rows that share an id never count as earlier than each other; rows without an id count
