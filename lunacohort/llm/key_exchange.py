@@ -33,6 +33,13 @@ def deal(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"), key.alias("id"), F.col(text).alias("text"), F.struct(*(c for c in docs.columns if c != text)).alias("row"))
 
 
+def other_columns(rows: pa.RecordBatch | pa.Table) -> pa.Array:
+    """The column `row` as Spark expects it back: all fields may be null."""
+    column = rows.column("row")
+    kind = pa.struct([pa.field(f.name, f.type) for f in column.type])
+    return pa.StructArray.from_arrays(column.flatten(), fields=list(kind)) if len(column) else pa.array([], kind)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Differences of ascending 64-bit numbers, first all lowest bytes, so that Spark's compression drops the empty ones."""
     return np.diff(values.astype(np.uint64), prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -54,7 +61,7 @@ def blocks(part: int, keys: np.ndarray, buckets: int, notes: np.ndarray | None =
     })
 
 
-def _notes(table: pa.Table) -> np.ndarray | None:
+def notes(table: pa.Table) -> np.ndarray | None:
     if not table.num_rows or table["notes"].null_count:
         return None
     return np.concatenate([np.ascontiguousarray(np.frombuffer(n, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1) for n in table["notes"].to_pylist()])
@@ -63,7 +70,7 @@ def _notes(table: pa.Table) -> np.ndarray | None:
 def answers(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray | None], np.ndarray]) -> pa.Table:
     """Answer the blocks of one bucket: `choose` marks entries of all keys and notes, a key coming once for each part."""
     keys = [unpack(k) for k in table["keys"].to_pylist()]
-    chosen = choose(np.concatenate(keys), _notes(table))
+    chosen = choose(np.concatenate(keys), notes(table))
     own = np.split(chosen, np.cumsum([len(k) for k in keys])[:-1])
     rows = [(p, pack(k[c])) for p, k, c in zip(table["part"].to_pylist(), keys, own, strict=True) if c.any()]
     return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary())})

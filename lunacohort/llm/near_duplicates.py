@@ -106,8 +106,8 @@ def _sets(table: pa.Table, answer: pa.Table) -> pa.Table:
         for i in np.flatnonzero((n > 0) & (100 * shared >= PERCENT * n)):
             shingles[i] = exchange.pack(np.sort(ranked[edge[i] : edge[i + 1]]))
             signature[i] = hashlib.blake2b(shingles[i], digest_size=16).digest()
-        out.append(pa.table([rows.column("row"), rows.column("id"), pa.array(n, pa.int64()), pa.array(signature, pa.binary()), pa.array(shingles, pa.binary())], names=names))
-    return pa.concat_tables(out) if out else pa.table([table["row"], table["id"], pa.array([], pa.int64()), pa.array([], pa.binary()), pa.array([], pa.binary())], names=names)
+        out.append(pa.table([exchange.other_columns(rows), rows.column("id"), pa.array(n, pa.int64()), pa.array(signature, pa.binary()), pa.array(shingles, pa.binary())], names=names))
+    return pa.concat_tables(out) if out else pa.table([exchange.other_columns(table), table["id"], pa.array([], pa.int64()), pa.array([], pa.binary()), pa.array([], pa.binary())], names=names)
 
 
 def _short_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,7 +78,7 @@ def _cut(table: pa.Table, answer: pa.Table) -> pa.Table:
     """Remove the words of passages that an earlier document has, in this part or, by the answer, in another."""
     names = ["row", "kept_text", "n_words", "n_removed"]
     if not table.num_rows:
-        return pa.table({"row": table["row"], "kept_text": pa.array([], pa.string()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64())})
+        return pa.table({"row": exchange.other_columns(table), "kept_text": pa.array([], pa.string()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64())})
     elsewhere, runs = exchange.received(answer), []
     for rows, words in _runs(table):
         start, window = windows(words, WINDOW)
@@ -108,7 +108,7 @@ def _cut(table: pa.Table, answer: pa.Table) -> pa.Table:
             ends = np.append(0, np.cumsum(stays))[words.text_start].astype(np.int64)
             cut = pa.Array.from_buffers(pa.large_string(), len(text), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(words.data[stays].tobytes())])
             text = pc.if_else(text.is_null(), pa.scalar(None, pa.string()), cut.cast(pa.string()))
-        out.append(pa.table([rows.column("row"), text.cast(pa.string()), pa.array(words.counts, pa.int64()), pa.array(per_text, pa.int64())], names=names))
+        out.append(pa.table([exchange.other_columns(rows), text.cast(pa.string()), pa.array(words.counts, pa.int64()), pa.array(per_text, pa.int64())], names=names))
     return pa.concat_tables(out)
 
 
