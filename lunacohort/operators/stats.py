@@ -9,6 +9,7 @@ inside tasks on those small tables, spread over groups or chunks.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -20,9 +21,6 @@ from pyspark.sql.types import DoubleType
 
 from lunacohort.functions import WEEKDAYS
 
-# Largest daily count matrix (dates x categories) shipped to one task.
-MAX_MATRIX_CELLS = 5_000_000
-
 
 def _upper_gamma_q(a: float, x: float) -> float:
     """Regularised upper incomplete gamma Q(a, x), by series or continued fraction."""
@@ -32,7 +30,7 @@ def _upper_gamma_q(a: float, x: float) -> float:
     if x < a + 1:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10_000):
+        while True:
             ap += 1
             term *= x / ap
             total += term
@@ -44,7 +42,7 @@ def _upper_gamma_q(a: float, x: float) -> float:
     c = 1 / tiny
     d = 1 / b
     h = d
-    for i in range(1, 10_000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2
         d = an * d + b
@@ -89,8 +87,8 @@ def chi_square_independence(counts: DataFrame) -> DataFrame:
     row = F.col("n_event") + F.col("n_non_event")
 
     def cell(obs: Column, col_total: Column) -> Column:
-        expected = row * col_total / n
-        return F.when(expected > 0, (obs - expected) * (obs - expected) / expected) \
+        expected = row.cast("double") * col_total / n
+        return F.when(expected > 0, (obs - expected) * ((obs - expected) / expected)) \
             .otherwise(F.lit(0.0))
 
     summary = withtot.agg(

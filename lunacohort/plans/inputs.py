@@ -4,7 +4,9 @@ By default the current incidents are derived from ``crime_reports`` on
 every job (one shuffle on the incident id). A team running many analyses
 can instead write the current facts once with ``current_facts_table`` and
 point the session setting ``spark.lunacohort.currentFacts`` at that
-folder: jobs then read it directly and skip the deduplication shuffle.
+folder, and ``spark.lunacohort.currentFactsOf`` at the data folder it was
+made from: jobs over that data folder then read it directly and skip the
+deduplication shuffle. Jobs over any other folder are not affected.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ def full_moons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CURRENT_FACTS_SETTING = "spark.lunacohort.currentFacts"
+CURRENT_FACTS_SOURCE = "spark.lunacohort.currentFactsOf"
 # Incident columns kept in the written current facts, beyond the parsed ones.
 FACT_EXTRAS = ("date_text", "arrest", "domestic", "district", "beat", "iucr", "block")
 
@@ -42,9 +45,10 @@ def current_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                          *FACT_EXTRAS))
 
 
-def _stored_facts(spark: SparkSession, *extra: str) -> DataFrame | None:
+def _stored_facts(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame | None:
     folder = spark.conf.get(CURRENT_FACTS_SETTING, None)
-    if not folder:
+    source = spark.conf.get(CURRENT_FACTS_SOURCE, None)
+    if not folder or not source or source.rstrip("/") != data_dir.rstrip("/"):
         return None
     missing = [c for c in extra if c not in FACT_EXTRAS + ("updated_on", "incident_id")]
     if missing:
@@ -58,7 +62,7 @@ def _stored_facts(spark: SparkSession, *extra: str) -> DataFrame | None:
 def facts(spark: SparkSession, data_dir: str, *extra: str, events: bool = True,
           locations: bool = False, before: int = 1, after: int = 1) -> DataFrame:
     """Current incidents with parsed date, weekday, category and cohort flags."""
-    df = _stored_facts(spark, *extra)
+    df = _stored_facts(spark, data_dir, *extra)
     if df is None:
         df = latest_version(incident_facts(read_table(spark, data_dir, "crime_reports"), *extra))
     if events:

@@ -52,9 +52,9 @@ def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct categories of current incidents, exactly as written."""
+    """Distinct categories of current incidents, exactly as written, in order."""
     return (facts(spark, data_dir, events=False).where("has_category")
-            .select("category").distinct())
+            .select("category").distinct().orderBy("category"))
 
 
 def location_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

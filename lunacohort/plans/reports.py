@@ -31,23 +31,23 @@ WEEKDAY_TITLES = {
         "Day of Week Crime With Non-Full Moon Statistics",
         "Crime Percentage By Type Only on Non-Full Moons on Corresponding Day of Week"),
 }
-_ABNORMAL_EVENT = "If Their Crime Level Averages are outside of Confidence Interval it's Abnormal"
-_ABNORMAL_BASE = "Crime Level Averages outside of Confidence Interval are Abnormal"
+_ABNORMAL_EVENT = "A daily mean beyond the other days' interval is unusual."
+_ABNORMAL_BASE = "They give the usual range of each daily mean."
 INTERVAL_TITLES = {
     "interval_event": ("Day of Week Crime .95 Confidence Interval Full Moon",
-                       f"These are full moon days.  {_ABNORMAL_EVENT}"),
+                       f"Days of a full moon, all places. {_ABNORMAL_EVENT}"),
     "interval_event_indoor": ("Day of Week Crime .95 Confidence Interval Full Moon Inside",
-                              f"These are inside full moon days.  {_ABNORMAL_EVENT}"),
+                              f"Days of a full moon, indoor places. {_ABNORMAL_EVENT}"),
     "interval_event_outdoor": ("Day of Week Crime .95 Confidence Interval Full Moon Outside",
-                               f"These are Outside full moon days.  {_ABNORMAL_EVENT}"),
+                               f"Days of a full moon, outdoor places. {_ABNORMAL_EVENT}"),
     "interval_non_event": ("Day of Week Crime .95 Confidence Interval Not Full Moon",
-                           f"These are normal days.  {_ABNORMAL_BASE}"),
+                           f"Days without a full moon, all places. {_ABNORMAL_BASE}"),
     "interval_non_event_indoor": (
         "Day of Week Crime .95 Confidence Interval Not Full Moon Inside",
-        f"These are normal inside days.  {_ABNORMAL_BASE}"),
+        f"Days without a full moon, indoor places. {_ABNORMAL_BASE}"),
     "interval_non_event_outdoor": (
         "Day of Week Crime .95 Confidence Interval Not Full Moon Outside",
-        f"These are normal outside days.  {_ABNORMAL_BASE}"),
+        f"Days without a full moon, outdoor places. {_ABNORMAL_BASE}"),
 }
 
 

@@ -27,15 +27,16 @@ from lunacohort.sources.tables import CRIME_REPORT_COLUMNS
 N_FIELDS = 22
 N_SPLIT_TOKENS = 23
 
-# A comma outside double quotes: an even number of quotes follows it. Used
-# only for lines holding the placeholder below; other lines split linearly.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
-# Stand-in for a comma inside quotes while a line is split (a noncharacter).
-_PLACEHOLDER = "\uffff"
+# One field behind its comma. A quote opens a field only at its start; anywhere
+# else it is an ordinary character.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _QUOTED_FIELD = r'^"(?:[^"]++|"")*+"\z'
 
 REJECT_REASONS = ("blank", "header", "field_count", "bad_value")
 
+# Numbers as text; a cast alone would also take type suffixes such as 41.1d.
+_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+
 # Column types of the incident fields, in delivered order.
 _FIELD_TYPES = {
     "incident_id": "bigint", "ward": "int", "community_area": "int",
@@ -58,19 +59,8 @@ def _unquote(field: Column) -> Column:
 
 
 def split_outside_quotes(text: Column) -> Column:
-    """Split at commas outside double quotes, keeping each field as written.
-
-    Splitting at quotes alternates outside and inside text; commas in the
-    inside pieces are swapped for a placeholder, the line is rejoined and
-    split at the remaining commas, and the placeholder is turned back. All
-    steps are linear in the line length.
-    """
-    pieces = F.split(text, '"', -1)
-    masked = F.transform(pieces, lambda p, i: F.when(
-        i % 2 == 1, F.replace(p, F.lit(","), F.lit(_PLACEHOLDER))).otherwise(p))
-    fields = F.split(F.array_join(masked, '"'), ",", -1)
-    fast = F.transform(fields, lambda f: F.replace(f, F.lit(_PLACEHOLDER), F.lit(",")))
-    return F.when(text.contains(_PLACEHOLDER), F.split(text, _UNQUOTED_COMMA, -1)).otherwise(fast)
+    """Split at commas outside quoted fields, keeping each field as written."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def csv_fields(lines: DataFrame) -> DataFrame:
@@ -81,11 +71,10 @@ def csv_fields(lines: DataFrame) -> DataFrame:
     filters on the fields cannot copy the split into the scan's filter.
     """
     text = without_cr("line")
-    balanced = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 0
     raw = split_outside_quotes(text)
     bad_fields = F.exists(raw, lambda f: f.startswith('"') & ~f.rlike(_QUOTED_FIELD))
     parsed = F.struct(
-        text.alias("text"), (balanced & ~bad_fields).alias("well_quoted"),
+        text.alias("text"), (~bad_fields).alias("well_quoted"),
         F.transform(raw, _unquote).alias("fields"))
     return lines.select(*lines.columns, F.inline(F.array(parsed)))
 
@@ -130,7 +119,7 @@ def typed_fields() -> list[Column]:
         elif name == "updated_on":
             value = _timestamp_ntz(f)
         elif name in _FIELD_TYPES:
-            value = f.try_cast(_FIELD_TYPES[name])
+            value = F.when(f.rlike(_NUMBER), f).try_cast(_FIELD_TYPES[name])
         else:
             value = f
         cols.append(value.alias(name))

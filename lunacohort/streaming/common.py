@@ -9,18 +9,32 @@ from lunacohort.sources.tables import SCHEMAS
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files for table ``name`` under ``folder``.
+    """A file stream of table ``name`` under ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` are picked up as
-    they land; ``max_files_per_trigger`` bounds the files per micro-batch.
+    The table may be a folder ``<name>.parquet`` of files with any names, or
+    files ``<name>*.parquet`` beside those of other tables. A folder with
+    neither is a landing folder of its own: all its files are read. New files
+    are picked up as they land; ``max_files_per_trigger`` bounds the files per
+    micro-batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    own = f"{folder.rstrip('/')}/{name}.parquet"
+    if any(status.isDirectory() for status in matching(spark, own)):
+        return reader.parquet(own)
+    if matching(spark, f"{folder}/{name}*.parquet"):
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     return reader.parquet(folder)
 
 
+def matching(spark: SparkSession, pattern: str) -> list:
+    """File statuses of the paths that match a glob pattern."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return list(fs.globStatus(jpath) or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -20,7 +20,13 @@ from lunacohort.functions import has_text, lenient_date
 from lunacohort.operators.current import latest_version
 from lunacohort.sources.sinks import write_once
 from lunacohort.sources.tables import CRIME_REPORT_COLUMNS
-from lunacohort.streaming.common import batch_path, path_exists, run_available, stream_table
+from lunacohort.streaming.common import (
+    batch_path,
+    matching,
+    path_exists,
+    run_available,
+    stream_table,
+)
 
 
 # Micro-batches between compacted snapshots of the version log.
@@ -96,7 +102,8 @@ def stored_versions(spark: SparkSession, versions: str, snapshots: str,
     one instead of every earlier batch keeps each lookup to one compacted
     table and the batches since.
     """
-    if not path_exists(spark, versions):
+    # A stop during the first write leaves a staging folder but no batch.
+    if not matching(spark, f"{versions}/batch_id=*"):
         return None
     limit = before_batch if before_batch is not None else 2 ** 62
     upto = _latest_snapshot(spark, snapshots, limit)

@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root, spark_rows
 from lunacohort.plans import ingest
-from lunacohort.sources.incident_lines import accepted_incidents, rejected_lines
+from lunacohort.sources.incident_lines import accepted_incidents, csv_fields, rejected_lines
 from lunacohort.sources.tables import CRIME_REPORT_COLUMNS, read_table
 
 INTS = {"incident_id", "ward", "community_area", "x_coordinate", "y_coordinate", "year"}
@@ -148,3 +148,12 @@ def test_append_delivered_adds_versions_and_quarantines(spark, odd):
     assert spark.read.parquet(quarantine).count() == 2 * ingest.reject_incident_lines(spark, odd).count()
     once = latest_version(accepted.drop("file_name", "line_no")).count()
     assert latest_version(spark.read.parquet(table)).count() == once
+
+
+def test_quotes_inside_plain_fields_and_odd_numbers(spark):
+    lines = ['5" PIPE,6" WALL,,"a ""b"", c"', ',x,"",y"z"', '"one, two",3"']
+    frame = csv_fields(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert [r["fields"] for r in frame.collect()] == list(csv.reader(lines))
+    fields = ["7", *[""] * 7, "true", "false", *[""] * 9, "41.1d", "-87.5", ""]
+    row = accepted_incidents(spark.createDataFrame([("f", 1, ",".join(fields))], "file_name string, line_no int, line string")).first()
+    assert (row["incident_id"], row["latitude"], row["longitude"]) == (7, None, -87.5)

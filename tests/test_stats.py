@@ -13,6 +13,7 @@ import pytest
 from conftest import data_root, run_sql
 from lunacohort.functions import WEEKDAYS
 from lunacohort.operators.stats import (
+    chi_square_independence,
     POISSON_TERMS, chi2_upper_tail, fit_poisson_cells, permutation_counts)
 from lunacohort.plans import intervals, stats
 from lunacohort.plans.inputs import CURRENT_FACTS_SQL
@@ -104,3 +105,11 @@ def test_bootstrap_brackets_the_mean(spark, sf0001):
     assert (merged.n_days == merged.n_days_x).all()
     assert np.allclose(merged["mean"], merged["mean_x"])
     assert ((merged.low <= merged["mean"] + 1e-12) & (merged["mean"] <= merged.high + 1e-12)).all()
+
+
+def test_chi_square_of_very_large_counts(spark):
+    counts = [("a", 6_000_000_000, 5_000_000_000), ("b", 4_000_000_000, 9_000_000_000)]
+    found = chi_square_independence(spark.createDataFrame(counts, "category string, n_event long, n_non_event long")).first()
+    (a, b), (c, d) = (x[1:] for x in counts)
+    expected = (a + b + c + d) * (a * d - b * c) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d))
+    assert math.isclose(found["chi_square"], expected, rel_tol=1e-9)

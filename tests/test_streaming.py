@@ -109,3 +109,17 @@ def test_alerts_exceed_baseline_inside_windows(spark, sf0001):
     expected = {k for k, n in daily.items() if k[0] in windows
                 and (k[0].strftime("%A"), k[1]) in base and n > base[(k[0].strftime("%A"), k[1])]}
     assert set(zip(alerts.incident_date, alerts.category)) == expected
+
+
+def test_table_folder_and_stop_before_the_first_batch(spark, odd):
+    """Files of any name are read, and a staging folder left by a stop is no batch."""
+    source = tempfile.mkdtemp(prefix="run-table-")
+    parts = os.path.join(source, "crime_reports.parquet")
+    os.mkdir(parts)
+    land(table_path(odd, "crime_reports"), "part", parts, 3)
+    expected = rows(profiling.latest_incident_version(spark, odd))
+    for folder in (source, parts):
+        root = tempfile.mkdtemp(prefix="run-stream-")
+        os.makedirs(os.path.join(root, "versions", "_staging"))
+        current_table.stream_reports(spark, folder, root)
+        assert rows(current_table.current_table(spark, root)) == expected
