@@ -25,12 +25,17 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """`part`, `id`, `text` and, as `row`, the other columns of each document. Rows without an id come after all others."""
+def parts(docs: DataFrame, text: str, part_bytes: int = PART_BYTES) -> int:
+    """How many parts the texts need."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = max(partitions(docs.sparkSession), -(-total // PART_BYTES))
+    return max(partitions(docs.sparkSession), -(-total // part_bytes))
+
+
+def deal(docs: DataFrame, doc_id: str, text: str, into: int | None = None) -> DataFrame:
+    """`part`, `id`, `text` and, as `row`, the other columns of each document. Rows without an id come after all others."""
+    into = into or parts(docs, text)
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    return docs.select(F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"), key.alias("id"), F.col(text).alias("text"), F.struct(*(c for c in docs.columns if c != text)).alias("row"))
+    return docs.select(F.pmod(F.xxhash64(key), F.lit(into)).cast("int").alias("part"), key.alias("id"), F.col(text).alias("text"), F.struct(*(c for c in docs.columns if c != text)).alias("row"))
 
 
 def other_columns(rows: pa.RecordBatch | pa.Table) -> pa.Array:
@@ -53,14 +58,18 @@ def blocks(part: int, keys: np.ndarray, buckets: int, notes: np.ndarray | None =
     """The ascending distinct `keys` of a part, with a 64-bit note for each, by bucket."""
     edge = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
     rows = [(i, a, b) for i, (a, b) in enumerate(zip([0, *edge.tolist()], [*edge.tolist(), len(keys)], strict=True)) if b > a]
-    raw = notes.astype(np.int64).view(np.uint8).reshape(-1, 8) if notes is not None else None
     return pa.table({
         "part": pa.array([part] * len(rows), pa.int32()), "bucket": pa.array([r[0] for r in rows], pa.int32()),
         "keys": pa.array([pack(keys[a:b]) for _, a, b in rows], pa.binary()),
-        "notes": pa.array([raw[a:b].T.tobytes() if raw is not None else None for _, a, b in rows], pa.binary()),
+        "notes": pa.array([pack_notes(notes[a:b]) if notes is not None else None for _, a, b in rows], pa.binary()),
     })
 
 
+def pack_notes(values: np.ndarray) -> bytes:
+    """64-bit notes, first all lowest bytes."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def notes(table: pa.Table) -> np.ndarray | None:
     if not table.num_rows or table["notes"].null_count:
         return None

@@ -1,122 +1,91 @@
 """Scores texts by a model of the corpus: fluent text is likely, noise is not.
 
-A probabilistic suffix tree over bytes says how likely each word is where it stands, so words that
-the corpus lacks are judged by their spelling. Its probability is averaged with that from the counts
-of whole words, which know frequent words better. Word counts are exact over all training texts, and
-the vocabulary may be of any size: each part of the table sends the counts of its words and receives
-their totals.
+The model is a probabilistic suffix tree over words, with counts from all training texts. It may have
+any number of contexts and is never held in one place: each part of the table sends the counts of its
+own word sequences and gets back the totals of those that other parts have too. Whether a context
+that several parts share is kept is settled in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lunacohort.llm import key_exchange as exchange
-from lunacohort.llm.suffix_tree import DEPTH, MIN_RATE, SuffixTree, contexts, grow, stream
-from lunacohort.llm.words import Words, slices, split_words
+from lunacohort.llm import suffix_tree
+from lunacohort.llm.suffix_tree import Sequences
 from lunacohort.session import fresh_path
 
-#: Stands for the end of a text among the words.
-END_KEY = np.uint64(0x5851F42D4C957F2D)
-SMOOTHING = 0.1
-LN10 = np.log(10)
-
-_TOTALS = "part int, keys binary, counts binary, tokens long, kinds long"
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        key, count = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.argsort(key)
-        first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
-        return key[order][first], np.add.reduceat(count[order], first)
-
-    for batch in batches:
-        for rows in slices(batch, "text"):
-            key = np.sort(contexts(stream(split_words(rows.column("text")))[0]))
-            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            held.append((key[first], np.diff(np.append(first, len(key)))))
-            if len(held) > 8:
-                held = [merged()]
-    if held:
-        key, count = merged()
-        yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(count)], names=["key", "count"])
-
-
-def learn_tree(texts: DataFrame) -> SuffixTree:
-    """Suffix tree of the column `text`, from counts over all rows."""
-    counts = texts.select("text").mapInArrow(_count_contexts, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    levels = F.explode(F.array(*(F.struct(F.lit(n).alias("length"), F.shiftright("key", 8).bitwiseAND((1 << 8 * n) - 1).alias("context")) for n in range(DEPTH + 1)))).alias("level")
-    after = counts.select(levels, F.col("key").bitwiseAND(255).alias("byte"), "count").select("level.*", "byte", "count")
-    # A context that the beginning of its text cuts short is the shorter one.
-    after = after.filter((F.col("length") == 0) | (F.expr("shiftright(context, 8 * (length - 1))") > 0)).groupBy("length", "context", "byte").agg(F.sum("count").alias("count"))
-    path = fresh_path(texts.sparkSession, "contexts")
-    after.write.parquet(path)
-    after = texts.sparkSession.read.schema(after.schema).parquet(path)
-    places = after.filter("length = 0").agg(F.sum("count")).first()[0] or 0
-    frequent = after.groupBy("length", "context").agg(F.sum("count").alias("total")).filter(F.col("total") >= MIN_RATE * places)
-    found = after.join(frequent, ["length", "context"]).select("context", "length", "byte", "count").toArrow()
-    return grow(*(found[c].to_numpy().astype(np.int64) for c in ("context", "length", "byte", "count")))
+#: Text in a part, at most; each word takes about a hundred bytes of memory.
+PART_BYTES = 32 << 20
+
+_TOTALS = "part int, keys binary, notes binary, tokens long, kinds long"
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
+
+
+def _trained(table: pa.Table, found: Sequences) -> np.ndarray:
+    """Which tokens are learned from."""
+    return table["train"].to_numpy().astype(bool)[found.text]
 
 
 def _send_counts(table: pa.Table, buckets: int) -> pa.Table:
-    """Every word of the part, with its count in training texts."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for batch in table.select(["text", "train"]).combine_chunks().to_batches():
-        for rows in slices(batch, "text"):
-            words = split_words(rows.column("text"), lower=True)
-            train = rows.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
-            key, at = np.unique(words.hash, return_inverse=True)
-            keys += [key, np.array([END_KEY])]
-            counts += [np.bincount(at, train[words.text_of_word()], len(key)).astype(np.int64), np.array([train.sum()])]
-    keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return exchange.blocks(table["part"][0].as_py(), keys, buckets, np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64))
+    found = suffix_tree.sequences(table)
+    return exchange.blocks(table["part"][0].as_py(), found.keys, buckets, found.count(_trained(table, found)))
 
 
 def _total(table: pa.Table) -> pa.Table:
+    """The totals of keys that several parts sent; and, once, the sums over all single tokens."""
     keys = [exchange.unpack(k) for k in table["keys"].to_pylist()]
-    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    every = np.concatenate(keys)
+    known, at = np.unique(every, return_inverse=True)
     count = np.bincount(at, exchange.notes(table), len(known)).astype(np.int64)
-    rest = [0] * (len(keys) - 1)
-    return pa.table({"part": table["part"], "keys": table["keys"], "counts": pa.array([count[a].tobytes() for a in np.split(at, np.cumsum([len(k) for k in keys])[:-1])], pa.binary()),
-                     "tokens": pa.array([int(count.sum()), *rest], pa.int64()), "kinds": pa.array([int((count > 0).sum()), *rest], pa.int64())})
+    shared, single = np.bincount(at)[at] > 1, count[suffix_tree.single(known)]
+    cuts, rest = np.cumsum([len(k) for k in keys])[:-1], [0] * (len(keys) - 1)
+    chosen = [(every[i], count[at[i]]) for i in (p[shared[p]] for p in np.split(np.arange(len(every)), cuts))]
+    return pa.table({"part": table["part"], "keys": pa.array([exchange.pack(k) for k, _ in chosen], pa.binary()),
+                     "notes": pa.array([exchange.pack_notes(c) for _, c in chosen], pa.binary()),
+                     "tokens": pa.array([int(single.sum()), *rest], pa.int64()), "kinds": pa.array([int((single > 0).sum()), *rest], pa.int64())})
+
+
+def _counts(table: pa.Table, found: Sequences, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Count of each sequence in all parts, and which of them other parts have too."""
+    count, shared = found.count(_trained(table, found)), np.zeros(len(found.keys), bool)
+    if totals.num_rows:
+        at = np.searchsorted(found.keys, np.concatenate([exchange.unpack(k) for k in totals["keys"].to_pylist()]))
+        count[at], shared[at] = exchange.notes(totals), True
+    return count, shared
+
+
+def _send_gains(table: pa.Table, totals: pa.Table, buckets: int, tokens: int, kinds: int) -> pa.Table:
+    found = suffix_tree.sequences(table)
+    count, shared = _counts(table, found, totals)
+    context = np.zeros(len(count), bool)
+    for n in range(1, suffix_tree.DEPTH + 1):
+        context[found.at[n - 1, np.flatnonzero(found.place >= n) - 1]] = True
+    gain, send = suffix_tree.gains(found, count, _trained(table, found), tokens, kinds), shared & context
+    return exchange.blocks(table["part"][0].as_py(), found.keys[send], buckets, gain[send])
 
 
-def _word_scores(words: Words, word: np.ndarray, end: float, tree: SuffixTree) -> np.ndarray:
-    """log10 probability of each text, where `word` and `end` are those of its tokens by counts alone."""
-    symbols, begins, at = stream(words)
-    total, last = tree.score(symbols), begins[1:] - 1
-    owner = words.text_of_word()
-    until = np.minimum(np.append(at[1:], len(symbols)), last[owner])
-    mixed = np.logaddexp(word * LN10, (total[until] - total[at]) * LN10) - np.log(2)
-    ends = np.logaddexp(end * LN10, (total[last + 1] - total[last]) * LN10) - np.log(2)
-    return (np.bincount(owner, mixed, len(last)) + ends) / LN10
+def _worse_than_suffix(keys: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    _, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, gain)[at] < 0
 
 
-def _score(table: pa.Table, totals: pa.Table, tree: Broadcast, tokens: int, kinds: int) -> pa.Table:
+def _score(table: pa.Table, received: pa.Table, tokens: int, kinds: int) -> pa.Table:
     names = ["row", "n_tokens", "n_known", "base_score", "score"]
-    known = np.concatenate([np.zeros(0, np.uint64), *(exchange.unpack(k) for k in totals["keys"].to_pylist())])
-    count = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(c, np.int64) for c in totals["counts"].to_pylist())])
-    order = np.argsort(known)
-    known, count = known[order], count[order]
-    floor, out = np.log10(tokens + SMOOTHING * (kinds + 1)), []
-    for batch in table.combine_chunks().to_batches():
-        for rows in slices(batch, "text"):
-            words = split_words(rows.column("text"), lower=True)
-            own, end = (count[np.searchsorted(known, k)] for k in (words.hash, END_KEY))
-            n, owner, texts = words.counts + 1, words.text_of_word(), rows.num_rows
-            word, close = np.log10(own + SMOOTHING) - floor, np.log10(end + SMOOTHING) - floor
-            base = np.bincount(owner, word, texts) + close
-            out.append(pa.table([exchange.other_columns(rows), pa.array(n), pa.array(np.bincount(owner, own > 0, texts).astype(np.int64) + int(end > 0)), pa.array(base), pa.array(_word_scores(words, word, close, tree.value))], names=names))
-    return pa.concat_tables(out) if out else pa.table([exchange.other_columns(table), *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
+    found, texts = suffix_tree.sequences(table), table.num_rows
+    is_total = pc.is_valid(received["notes"])
+    count, shared = _counts(table, found, received.filter(is_total))
+    kept = shared | (suffix_tree.gains(found, count, _trained(table, found), tokens, kinds) >= 0)
+    kept[np.searchsorted(found.keys, exchange.received(received.filter(pc.invert(is_total))))] = False
+    own = count[found.at[0]]
+    base, score = (np.bincount(found.text, np.log10(p), texts) for p in (suffix_tree.single_chance(own, tokens, kinds), suffix_tree.chances(found, count, kept, tokens, kinds)))
+    n_tokens, n_known = (np.bincount(t, minlength=texts).astype(np.int64) for t in (found.text, found.text[own > 0]))
+    row = pa.chunked_array([exchange.other_columns(rows) for rows in table.to_batches()])
+    return pa.table([row, n_tokens, n_known, base, score], names=names)
 
 
 def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,20 +94,25 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     The rows where the boolean column `train` is true are learned from. Tokens are the words, A-Z in
     lower case, and one end a text, so a null or empty text has one token. Both scores are log10
     probabilities: `base_score` from smoothed counts of single tokens, `score` from the whole model.
-    Repeated rows count as often as they come. Without training rows every byte is equally likely.
+    Repeated rows count as often as they come. Without training rows every word is equally likely.
     """
     spark = docs.sparkSession
-    buckets = 2 * exchange.partitions(spark)
-    chosen = F.coalesce(F.col(train), F.lit(False))
-    tree = spark.sparkContext.broadcast(learn_tree(docs.filter(chosen).select(F.col(text).alias("text"))))
-    dealt = exchange.deal(docs, doc_id, text).withColumn("train", F.coalesce(F.col("row")[train], F.lit(False)))
+    parts = exchange.parts(docs, text, PART_BYTES)
+    buckets = 2 * parts
+    dealt = exchange.deal(docs, doc_id, text, parts).withColumn("train", F.coalesce(F.col("row")[train], F.lit(False)))
+    texts = dealt.select("part", "text", "train")
     path = fresh_path(spark, "word-counts")
-    sent = dealt.groupBy("part").applyInArrow(lambda t: _send_counts(t, buckets), exchange.BLOCKS)
+    sent = texts.groupBy("part").applyInArrow(lambda t: _send_counts(t, buckets), exchange.BLOCKS)
     sent.groupBy("bucket").applyInArrow(_total, _TOTALS).write.parquet(path)
     totals = spark.read.schema(_TOTALS).parquet(path)
     tokens, kinds = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("kinds")).first())
+    totals = totals.select("part", "keys", "notes")
+    path = fresh_path(spark, "contexts")
+    gains = texts.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(lambda t, c: _send_gains(t, c, buckets, tokens, kinds), exchange.BLOCKS)
+    gains.groupBy("bucket").applyInArrow(lambda t: exchange.answers(t, _worse_than_suffix), exchange.ANSWERS).write.parquet(path)
+    left_out = spark.read.schema(exchange.ANSWERS).parquet(path).withColumn("notes", F.lit(None).cast("binary"))
     row = dealt.schema["row"].dataType.simpleString()
-    out = dealt.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(lambda t, c: _score(t, c, tree, tokens, kinds), f"row {row}, n_tokens long, n_known long, base_score double, score double")
+    out = dealt.groupBy("part").cogroup(totals.union(left_out).groupBy("part")).applyInArrow(lambda t, c: _score(t, c, tokens, kinds), f"row {row}, {_SCORES}")
     return out.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 

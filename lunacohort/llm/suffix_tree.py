@@ -1,8 +1,10 @@
-"""A probabilistic suffix tree over bytes: how likely the next byte is after the longest known context.
+"""A probabilistic suffix tree over words: how likely the next word is after the longest context that helps.
 
-A context is kept if it is frequent enough and if what follows it differs enough from what follows its
-shorter suffix. As a context must make up at least `MIN_RATE` of all places, there are at most
-`DEPTH` / `MIN_RATE` of them, however large the corpus is.
+The contexts of a token are the one to `DEPTH` words before it in its text. A context is kept if it
+predicts its successors at least as well as its shorter suffix does, each judged without its own
+occurrence. A kept context mixes the counts of its successors with what its suffix expects.
+
+A part of the corpus numbers its own sequences of words. Counts of all parts are put in by the caller.
 """
 
 from __future__ import annotations
@@ -10,103 +12,88 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from lunacohort.llm.words import mix, slices, split_words
 
-from lunacohort.llm.words import Words
-
-DEPTH, MIN_RATE = 5, 1e-4
-#: A context must explain its successors better than its suffix by this many nats for each different one.
-GAIN = 4.0
-SPACE, END = 0x20, 0x0A
-_STRIPES = 4096
-
-
-def stream(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as bytes, A-Z in lower case, with one space between words and an end behind each text; and where each text and word begins."""
-    n = len(words.counts)
-    size = words.end - words.start + 1
-    place = np.append(0, np.cumsum(size))
-    empty = words.counts == 0
-    begins = place[words.first] + np.append(0, np.cumsum(empty))
-    out = np.full(begins[-1], SPACE, np.uint8)
-    inside = np.zeros(len(words.data) + 1, np.int8)
-    inside[words.start] = 1
-    np.subtract.at(inside, words.end, 1)
-    letters = words.data[np.cumsum(inside[:-1]).astype(bool)]
-    letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
-    at = place[:-1] + np.append(0, np.cumsum(empty))[:n][words.text_of_word()]
-    out[np.arange(len(letters)) + np.repeat(at - np.append(0, np.cumsum(size - 1))[:-1], size - 1)] = letters
-    out[begins[1:] - 1] = END
-    return out, begins, at
-
-
-def contexts(symbols: np.ndarray) -> np.ndarray:
-    """Each byte with the `DEPTH` before it, the nearest lowest, as one number. Nothing lies before a text."""
-    padded = np.append(np.full(DEPTH, END, np.uint8), symbols)
-    out, open_ = symbols.astype(np.uint64), np.ones(len(symbols), bool)
-    for back in range(1, DEPTH + 1):
-        before = padded[DEPTH - back : len(padded) - back]
-        out |= np.where(open_, before, 0).astype(np.uint64) << np.uint64(8 * back)
-        open_ &= before != END
-    return out
+DEPTH = 2
+#: Weight of the suffix's expectation, in occurrences.
+SUFFIX_WEIGHT = 1.0
+#: Added to the count of every single token.
+SMOOTHING = 0.1
+#: Gains are whole numbers of this many a nat, so that their sums do not depend on the order.
+GAIN_STEPS = 1000
+#: Stands for the end of a text among the words.
+END = np.uint64(0x5851F42D4C957F2D)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The two lowest bits of a sequence's key are its length less one; these mark places without one.
+_LENGTH = np.uint64(3)
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    symbol: np.ndarray  # number of each byte; bytes that training never saw share the last
-    log10: np.ndarray  # of the next symbol, a row for each context
-    next: np.ndarray  # context after it
-
-    def score(self, symbols: np.ndarray) -> np.ndarray:
-        """Sum of log10 probabilities before each place of a stream, and at its end. A context has at most `DEPTH` bytes, so stripes of the stream are read side by side."""
-        length = -(-len(symbols) // _STRIPES) or 1
-        padded = np.full(DEPTH + length * _STRIPES, END, np.uint8)
-        padded[DEPTH : DEPTH + len(symbols)] = symbols
-        numbers = self.symbol[padded]
-        start, state = np.arange(_STRIPES) * length, np.zeros(_STRIPES, np.int64)
-        out = np.empty((length, _STRIPES))
-        for i in range(DEPTH + length):
-            symbol = numbers[start + i]
-            if i >= DEPTH:
-                out[i - DEPTH] = self.log10[state, symbol]
-            state = self.next[state, symbol]
-        return np.append(0, np.cumsum(out.T.reshape(-1)[: len(symbols)]))
-
-
-def grow(context: np.ndarray, length: np.ndarray, byte: np.ndarray, count: np.ndarray) -> SuffixTree:
-    """Build from the counts of bytes after frequent contexts; the empty context, of length 0, comes with them."""
-    seen = np.unique(byte)
-    symbol = np.full(256, len(seen))
-    symbol[seen] = np.arange(len(seen))
-    names = sorted(set(zip(length.tolist(), context.tolist(), strict=True)) | {(0, 0)})
-    number = {name: i for i, name in enumerate(names)}
-    table = np.zeros((len(names), len(seen) + 1))
-    table[[number[k] for k in zip(length.tolist(), context.tolist(), strict=True)], symbol[byte]] = count
-    parent = np.array([number[max(n - 1, 0), c & (1 << 8 * max(n - 1, 0)) - 1] for n, c in names])
-    total, kinds = table.sum(axis=1), np.maximum((table > 0).sum(axis=1), 1)
-    chance = np.empty_like(table)
-    kept = np.zeros(len(names), bool)
-    for i, (n, _) in enumerate(names):
-        # Unseen bytes share the last column; its weight is spread over all 256 values.
-        base = chance[parent[i]] if n else np.append(np.full(len(seen), 1 / 256), max(256 - len(seen), 1) / 256)
-        chance[i] = (table[i] + kinds[i] * base) / (total[i] + kinds[i])
-        hit = table[i] > 0
-        kept[i] = not n or (table[i][hit] * np.log(chance[i][hit] / base[hit])).sum() > GAIN * kinds[i]
-    for i in range(len(names) - 1, 0, -1):  # what a kept context is reached through is kept too
-        if kept[i]:
-            kept[parent[i]] = True
-            kept[number[names[i][0] - 1, names[i][1] >> 8]] = True
-    states = np.flatnonzero(kept)
-    at = np.cumsum(kept) - 1
-    follow: dict[int, list[tuple[int, int]]] = {}
-    for i in states[1:]:
-        n, c = names[i]
-        follow.setdefault(number[n - 1, c >> 8], []).append((int(symbol[c & 255]), int(at[i])))
-    after = np.zeros((len(states), table.shape[1]), np.int32)
-    for i in states:
-        if names[i][0]:
-            after[at[i]] = after[at[parent[i]]]
-        for s, target in follow.get(int(i), []):
-            after[at[i], s] = target
-    log10 = np.log10(chance[states])
-    log10[:, -1] -= np.log10(max(256 - len(seen), 1))
-    return SuffixTree(symbol, log10, after)
+class Sequences:
+    """Tokens of some texts, and the sequences of up to `DEPTH` + 1 tokens that end at them."""
+
+    text: np.ndarray  # text of each token
+    place: np.ndarray  # of each token in its text
+    keys: np.ndarray  # of the distinct sequences, ascending
+    at: np.ndarray  # number of the sequence with n tokens before token i, as at[n, i]
+
+    @property
+    def single(self) -> np.ndarray:
+        return single(self.keys)
+
+    def count(self, tokens: np.ndarray) -> np.ndarray:
+        """How often each sequence ends at one of the tokens that a mask chooses."""
+        return sum(np.bincount(self.at[n, tokens & (self.place >= n)], minlength=len(self.keys)) for n in range(DEPTH + 1))
+
+
+def single(keys: np.ndarray) -> np.ndarray:
+    """Which keys are those of single tokens."""
+    return keys & _LENGTH == 0
+
+
+def sequences(table: pa.Table) -> Sequences:
+    """Read the column `text`, A-Z in lower case; each text ends with a token of its own."""
+    token, size = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for batch in table.select(["text"]).combine_chunks().to_batches():
+        for rows in slices(batch, "text"):
+            words = split_words(rows.column("text"), lower=True)
+            token.append(np.insert(words.hash, words.first[1:], END))
+            size.append(words.counts + 1)
+    tokens, sizes = np.concatenate(token), np.concatenate(size)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys, own = np.full((DEPTH + 1, len(tokens)), _LENGTH), tokens
+    for n in range(DEPTH + 1):
+        keys[n] = np.where(place >= n, own & ~_LENGTH | np.uint64(n), _LENGTH)
+        own = mix(np.append(np.uint64(0), own[:-1])[: len(own)] * _STEP + tokens)
+    distinct, at = np.unique(keys, return_inverse=True)
+    return Sequences(np.repeat(np.arange(len(sizes)), sizes), place, distinct, at.reshape(keys.shape))
+
+
+def single_chance(count: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
+    return (count + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1))
+
+
+def gains(found: Sequences, count: np.ndarray, train: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
+    """By how much each sequence, as a context, predicts the training tokens after it better than its suffix does."""
+    chance = single_chance(count[found.at[0]] - 1, tokens - 1, kinds)
+    out = np.zeros(len(count))
+    for n in range(1, DEPTH + 1):
+        i = np.flatnonzero(train & (found.place >= n))
+        context, suffix = found.at[n - 1, i - 1], chance[i]
+        chance[i] = (count[found.at[n, i]] - 1 + SUFFIX_WEIGHT * suffix) / (count[context] - 1 + SUFFIX_WEIGHT)
+        out += np.bincount(context, np.rint(GAIN_STEPS * np.log(chance[i] / suffix)), len(count))
+    return out.astype(np.int64)
+
+
+def chances(found: Sequences, count: np.ndarray, kept: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
+    """Probability of each token after its longest kept context."""
+    chance = single_chance(count[found.at[0]], tokens, kinds)
+    for n in range(1, DEPTH + 1):
+        i = np.flatnonzero(found.place >= n)
+        context = found.at[n - 1, i - 1]
+        use = kept[context] & (count[context] > 0)
+        i, context = i[use], context[use]
+        chance[i] = (count[found.at[n, i]] + SUFFIX_WEIGHT * chance[i]) / (count[context] + SUFFIX_WEIGHT)
+    return chance
