@@ -70,10 +70,14 @@ def pack_notes(values: np.ndarray) -> bytes:
     return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
+def unpack_notes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1)
+
+
 def notes(table: pa.Table) -> np.ndarray | None:
     if not table.num_rows or table["notes"].null_count:
         return None
-    return np.concatenate([np.ascontiguousarray(np.frombuffer(n, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1) for n in table["notes"].to_pylist()])
+    return np.concatenate([unpack_notes(n) for n in table["notes"].to_pylist()])
 
 
 def answers(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray | None], np.ndarray]) -> pa.Table:

@@ -4,7 +4,7 @@ The contexts of a token are the one to `DEPTH` words before it in its text. A co
 predicts its successors at least as well as its shorter suffix does, each judged without its own
 occurrence. A kept context mixes the counts of its successors with what its suffix expects.
 
-A part of the corpus numbers its own sequences of words. Counts of all parts are put in by the caller.
+Each part of the corpus tests contexts on its own texts. The caller adds up counts and gains of all parts.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ SUFFIX_WEIGHT = 1.0
 #: Added to the count of every single token.
 SMOOTHING = 0.1
 #: Gains are whole numbers of this many a nat, so that their sums do not depend on the order.
-GAIN_STEPS = 1000
+GAIN_STEPS = 10
 #: Stands for the end of a text among the words.
 END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: The two lowest bits of a sequence's key are its length less one; these mark places without one.
-_LENGTH = np.uint64(3)
+#: The lowest bit of a key tells longer sequences from single tokens. Alone it marks places without a sequence.
+_LONGER = np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -39,10 +39,6 @@ class Sequences:
     keys: np.ndarray  # of the distinct sequences, ascending
     at: np.ndarray  # number of the sequence with n tokens before token i, as at[n, i]
 
-    @property
-    def single(self) -> np.ndarray:
-        return single(self.keys)
-
     def count(self, tokens: np.ndarray) -> np.ndarray:
         """How often each sequence ends at one of the tokens that a mask chooses."""
         return sum(np.bincount(self.at[n, tokens & (self.place >= n)], minlength=len(self.keys)) for n in range(DEPTH + 1))
@@ -50,10 +46,15 @@ class Sequences:
 
 def single(keys: np.ndarray) -> np.ndarray:
     """Which keys are those of single tokens."""
-    return keys & _LENGTH == 0
+    return keys & _LONGER == 0
+
 
+def key_bits(text_bytes: int) -> int:
+    """Bits in the key of a longer sequence: enough that at most one in a thousand is taken for another."""
+    return max(40, -(-(text_bytes.bit_length() + 8) // 8) * 8)
 
-def sequences(table: pa.Table) -> Sequences:
+
+def sequences(table: pa.Table, bits: int) -> Sequences:
     """Read the column `text`, A-Z in lower case; each text ends with a token of its own."""
     token, size = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in table.select(["text"]).combine_chunks().to_batches():
@@ -63,10 +64,12 @@ def sequences(table: pa.Table) -> Sequences:
             size.append(words.counts + 1)
     tokens, sizes = np.concatenate(token), np.concatenate(size)
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys, own = np.full((DEPTH + 1, len(tokens)), _LENGTH), tokens
-    for n in range(DEPTH + 1):
-        keys[n] = np.where(place >= n, own & ~_LENGTH | np.uint64(n), _LENGTH)
+    keys, own = np.empty((DEPTH + 1, len(tokens)), np.uint64), tokens
+    keys[0] = tokens & ~_LONGER
+    highest = np.uint64((1 << 64) - (1 << 64 - bits))
+    for n in range(1, DEPTH + 1):
         own = mix(np.append(np.uint64(0), own[:-1])[: len(own)] * _STEP + tokens)
+        keys[n] = np.where(place >= n, own & highest, 0) | _LONGER
     distinct, at = np.unique(keys, return_inverse=True)
     return Sequences(np.repeat(np.arange(len(sizes)), sizes), place, distinct, at.reshape(keys.shape))
 
@@ -75,8 +78,9 @@ def single_chance(count: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
     return (count + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1))
 
 
-def gains(found: Sequences, count: np.ndarray, train: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
+def gains(found: Sequences, count: np.ndarray, train: np.ndarray) -> np.ndarray:
     """By how much each sequence, as a context, predicts the training tokens after it better than its suffix does."""
+    tokens, kinds = int(train.sum()), int((count[single(found.keys)] > 0).sum())
     chance = single_chance(count[found.at[0]] - 1, tokens - 1, kinds)
     out = np.zeros(len(count))
     for n in range(1, DEPTH + 1):
