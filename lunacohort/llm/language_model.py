@@ -8,6 +8,8 @@ parts have too.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,8 @@ from lunacohort.llm import suffix_tree
 from lunacohort.llm.suffix_tree import Sequences
 from lunacohort.session import fresh_path
 
-#: Text in a part, at most; each word takes about a hundred bytes of memory.
-PART_BYTES = 32 << 20
+#: Text in a part, at most; sorting its word sequences takes about twenty times as much memory.
+PART_BYTES = 12 << 20
 
 _TOTALS = "part int, keys binary, notes binary, tokens long, kinds long"
 _COUNT_BITS, _MOST_GAIN = 40, (1 << 23) - 1
@@ -37,8 +39,8 @@ def _read(table: pa.Table, bits: int) -> tuple[Sequences, np.ndarray, np.ndarray
 def _send(table: pa.Table, buckets: int, bits: int) -> pa.Table:
     """Each note holds a gain above a count of `_COUNT_BITS` bits."""
     found, count, gain = _read(table, bits)
-    note, single = (np.clip(gain, -_MOST_GAIN, _MOST_GAIN) << _COUNT_BITS) + count, suffix_tree.single(found.keys)
-    return pa.concat_tables(exchange.blocks(table["part"][0].as_py(), found.keys[k], buckets, note[k]) for k in (single, ~single))
+    note = (np.clip(gain, -_MOST_GAIN, _MOST_GAIN) << _COUNT_BITS) + count
+    return pa.concat_tables(exchange.blocks(table["part"][0].as_py(), found.keys[a:b], buckets, note[a:b]) for a, b in pairwise(found.first))
 
 
 def _total(table: pa.Table) -> pa.Table:
@@ -60,7 +62,7 @@ def _score(table: pa.Table, totals: pa.Table, bits: int, tokens: int, kinds: int
     found, count, gain = _read(table, bits)
     kept, texts = gain >= 0, table.num_rows
     for keys, answer in zip(totals["keys"], totals["notes"], strict=True):
-        at, answer = np.searchsorted(found.keys, exchange.unpack(keys.as_py())), exchange.unpack_notes(answer.as_py())
+        at, answer = found.find(exchange.unpack(keys.as_py())), exchange.unpack_notes(answer.as_py())
         kept[at], count[at] = answer >= 0, np.where(answer < 0, ~answer, answer)
     own = count[found.at[0]]
     base, score = (np.bincount(found.text, np.log10(p), texts) for p in (suffix_tree.single_chance(own, tokens, kinds), suffix_tree.chances(found, count, kept, tokens, kinds)))

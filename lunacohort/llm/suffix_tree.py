@@ -26,8 +26,10 @@ GAIN_STEPS = 10
 #: Stands for the end of a text among the words.
 END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: The lowest bit of a key tells longer sequences from single tokens. Alone it marks places without a sequence.
-_LONGER = np.uint64(1)
+#: The two lowest bits of a sequence's key are its length less one. Alone they mark places without a sequence.
+_LENGTH = np.uint64(3)
+#: Tokens are judged in runs of this many, to bound memory.
+_RUN = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,23 @@ class Sequences:
 
     text: np.ndarray  # text of each token
     place: np.ndarray  # of each token in its text
-    keys: np.ndarray  # of the distinct sequences, ascending
+    keys: np.ndarray  # of the distinct sequences, by length, then ascending
+    first: np.ndarray  # where the keys of each length begin, and the end
     at: np.ndarray  # number of the sequence with n tokens before token i, as at[n, i]
 
     def count(self, tokens: np.ndarray) -> np.ndarray:
         """How often each sequence ends at one of the tokens that a mask chooses."""
         return sum(np.bincount(self.at[n, tokens & (self.place >= n)], minlength=len(self.keys)) for n in range(DEPTH + 1))
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Numbers of some sequences of the same length."""
+        n = int(keys[0] & _LENGTH)
+        return self.first[n] + np.searchsorted(self.keys[self.first[n] : self.first[n + 1]], keys)
+
 
 def single(keys: np.ndarray) -> np.ndarray:
     """Which keys are those of single tokens."""
-    return keys & _LONGER == 0
+    return keys & _LENGTH == 0
 
 
 def key_bits(text_bytes: int) -> int:
@@ -63,15 +71,18 @@ def sequences(table: pa.Table, bits: int) -> Sequences:
             token.append(np.insert(words.hash, words.first[1:], END))
             size.append(words.counts + 1)
     tokens, sizes = np.concatenate(token), np.concatenate(size)
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys, own = np.empty((DEPTH + 1, len(tokens)), np.uint64), tokens
-    keys[0] = tokens & ~_LONGER
-    highest = np.uint64((1 << 64) - (1 << 64 - bits))
-    for n in range(1, DEPTH + 1):
-        own = mix(np.append(np.uint64(0), own[:-1])[: len(own)] * _STEP + tokens)
-        keys[n] = np.where(place >= n, own & highest, 0) | _LONGER
-    distinct, at = np.unique(keys, return_inverse=True)
-    return Sequences(np.repeat(np.arange(len(sizes)), sizes), place, distinct, at.reshape(keys.shape))
+    del token
+    place = (np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
+    keys, first, at = [], [0], np.empty((DEPTH + 1, len(tokens)), np.int32)
+    highest, own = np.uint64((1 << 64) - (1 << 64 - bits)), tokens
+    for n in range(DEPTH + 1):
+        if n:
+            own = mix(np.append(np.uint64(0), own[:-1])[: len(own)] * _STEP + tokens)
+        distinct, number = np.unique(np.where(place >= n, own & (highest if n else ~_LENGTH), 0) | np.uint64(n), return_inverse=True)
+        at[n] = number + first[-1]
+        keys.append(distinct)
+        first.append(first[-1] + len(distinct))
+    return Sequences(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), place, np.concatenate(keys), np.array(first), at)
 
 
 def single_chance(count: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
@@ -81,23 +92,27 @@ def single_chance(count: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
 def gains(found: Sequences, count: np.ndarray, train: np.ndarray) -> np.ndarray:
     """By how much each sequence, as a context, predicts the training tokens after it better than its suffix does."""
     tokens, kinds = int(train.sum()), int((count[single(found.keys)] > 0).sum())
-    chance = single_chance(count[found.at[0]] - 1, tokens - 1, kinds)
-    out = np.zeros(len(count))
-    for n in range(1, DEPTH + 1):
-        i = np.flatnonzero(train & (found.place >= n))
-        context, suffix = found.at[n - 1, i - 1], chance[i]
-        chance[i] = (count[found.at[n, i]] - 1 + SUFFIX_WEIGHT * suffix) / (count[context] - 1 + SUFFIX_WEIGHT)
-        out += np.bincount(context, np.rint(GAIN_STEPS * np.log(chance[i] / suffix)), len(count))
-    return out.astype(np.int64)
+    out = np.zeros(len(count), np.int64)
+    for start in range(0, len(train), _RUN):
+        run = slice(start, start + _RUN)
+        chance = single_chance(count[found.at[0, run]] - 1, tokens - 1, kinds)
+        for n in range(1, DEPTH + 1):
+            i = np.flatnonzero(train[run] & (found.place[run] >= n))
+            context, suffix = found.at[n - 1, start + i - 1], chance[i]
+            chance[i] = (count[found.at[n, start + i]] - 1 + SUFFIX_WEIGHT * suffix) / (count[context] - 1 + SUFFIX_WEIGHT)
+            np.add.at(out, context, np.rint(GAIN_STEPS * np.log(chance[i] / suffix)).astype(np.int64))
+    return out
 
 
 def chances(found: Sequences, count: np.ndarray, kept: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
     """Probability of each token after its longest kept context."""
-    chance = single_chance(count[found.at[0]], tokens, kinds)
-    for n in range(1, DEPTH + 1):
-        i = np.flatnonzero(found.place >= n)
-        context = found.at[n - 1, i - 1]
-        use = kept[context] & (count[context] > 0)
-        i, context = i[use], context[use]
-        chance[i] = (count[found.at[n, i]] + SUFFIX_WEIGHT * chance[i]) / (count[context] + SUFFIX_WEIGHT)
-    return chance
+    out = single_chance(count[found.at[0]], tokens, kinds)
+    for start in range(0, len(out), _RUN):
+        chance = out[start : start + _RUN]
+        for n in range(1, DEPTH + 1):
+            i = np.flatnonzero(found.place[start : start + _RUN] >= n)
+            context = found.at[n - 1, start + i - 1]
+            use = kept[context] & (count[context] > 0)
+            i, context = i[use], context[use]
+            chance[i] = (count[found.at[n, start + i]] + SUFFIX_WEIGHT * chance[i]) / (count[context] + SUFFIX_WEIGHT)
+    return out
