@@ -1,15 +1,16 @@
 """Text reports built from small result tables.
 
-A report is a DataFrame of ``(line_no, line)``. Every line carries an order
-key (section, block, row) and ``line_no`` is its rank, so the order never
-depends on how a union or shuffle happens to arrange rows. Reports are
-rendered from aggregated results (one row per category, or per weekday and
-category), never from incident rows.
+A report has one row per line, numbered by ``line_no``. The rows of a result (one per category, or
+per weekday and category) are gathered into one array per report, in order, and its lines are built
+from that array, so the result is computed once. With ``by``, every combination of those columns
+has a report of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lunacohort.functions import WEEKDAYS, two_decimals
@@ -19,127 +20,112 @@ SHARE_CSV_HEADER = "Type,Number,% of Total"
 WEEKDAY_SHARE_CSV_HEADER = "Day Of Week,Type,Number,% of Total"
 INTERVAL_CSV_HEADER = "Day Of Week,Type,Number,Ave,StdDev,ConfIntv"
 BLOCK_RULE = "=" * 12
-# Row key that sorts after every category line of a block (blank lines closing it).
-AFTER_ROWS = 1_000_000
 
 
-def _line(section: int, block, row, text) -> Column:
-    block = block if isinstance(block, Column) else F.lit(block)
-    row = row if isinstance(row, Column) else F.lit(row)
-    text = text if isinstance(text, Column) else F.lit(text)
-    return F.struct(F.lit(section).alias("section"), block.cast("int").alias("block"),
-                    row.cast("int").alias("row"), text.alias("line"))
+def _lines(*texts: str | Column) -> Column:
+    return F.array(*(F.lit(t) if isinstance(t, str) else t for t in texts))
+
+
+def _title(title: str | Column) -> list[Column]:
+    title = F.lit(title) if isinstance(title, str) else title
+    return [title, F.repeat(F.lit("="), F.length(title))]
+
+
+def _subtitle(subtitle: str) -> list[str]:
+    return [subtitle, "-" * len(subtitle)]
 
 
-def _number(lines: DataFrame) -> DataFrame:
-    """Rank keyed lines into ``(line_no, line)``; the report fits one task."""
-    order = Window.orderBy("section", "block", "row")
-    return lines.select(F.row_number().over(order).cast("int").alias("line_no"), "line")
+def _weekday_no(c: str) -> Column:
+    return F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col(c))
 
 
-def _lines_of(df: DataFrame, *structs: Column) -> DataFrame:
-    return df.select(F.inline(F.array(*structs)))
+def _render(rows: DataFrame, order: list[Column], lines: Callable[[Column], Column],
+            by: tuple[str, ...] = (), reports: DataFrame | None = None) -> DataFrame:
+    """Number the lines that ``lines`` makes of the ordered rows of each report.
 
+    ``reports`` lists the reports that must appear even without rows, with further columns for ``lines``.
+    """
+    row = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], *(c for c in rows.columns if c not in by))
+    found = rows.groupBy(*by).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    if reports is not None:
+        found = reports.join(found, list(by), "left").withColumn("rows", F.coalesce("rows", F.array().cast(found.schema["rows"].dataType)))
+    return found.select(*by, F.posexplode(lines(F.col("rows"))).alias("line_no", "line")).withColumn("line_no", F.col("line_no") + 1)
+
+
+def _texts(rows: Column, field: str) -> Column:
+    return F.transform(rows, lambda r: r[field])
 
-def _weekday_no(c: Column) -> Column:
-    return F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), c)
 
+def _blocks(rows: Column, heading: Callable[[str, Column], list[str | Column]], after: tuple[str, ...] = ()) -> Column:
+    """A block for each weekday, Sunday first, with its number of days in the heading; 0 without rows."""
+    def of(day: str) -> Column:
+        return F.filter(rows, lambda r: r["weekday"] == day)
 
-def _title(title: str, subtitle: str) -> list[Column]:
-    return [_line(0, 0, 1, title), _line(0, 0, 2, "=" * len(title)),
-            _line(0, 0, 4, subtitle), _line(0, 0, 5, "-" * len(subtitle))]
+    blocks = []
+    for day in WEEKDAYS:
+        own = of(day)
+        days = F.coalesce(F.array_max(_texts(own, "n_days")), F.lit(0)).cast("string")
+        blocks += [_lines(*heading(day, days)), _texts(own, "text")] + [_lines(*after)] * bool(after)
+    return F.concat(*blocks)
 
 
 def share_report(shares: DataFrame, title: str,
                  subtitle: str = "Crime Percentage By Type") -> DataFrame:
     """Title, total, ``CATEGORY (n): p`` lines, two blank lines and a CSV section."""
-    summary = shares.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
-    head = _lines_of(summary, *_title(title, subtitle),
-                     _line(0, 0, 3, F.concat(F.lit("Total # crimes: "),
-                                             F.col("total").cast("string"))),
-                     _line(2, 0, 1, ""), _line(2, 0, 2, ""), _line(2, 0, 3, SHARE_CSV_HEADER))
     pct = two_decimals("pct")
-    body = _lines_of(
-        shares,
-        _line(1, 0, F.col("position"), F.format_string("%s (%d): %s", "category", "n", pct)),
-        _line(3, 0, F.col("position"), F.concat_ws(",", "category", F.col("n").cast("string"),
-                                                   pct)))
-    return _number(head.unionByName(body))
+    rows = shares.select("position", "n", F.format_string("%s (%d): %s", "category", "n", pct).alias("text"),
+                         F.concat_ws(",", "category", F.col("n").cast("string"), pct).alias("csv"))
+
+    def lines(r: Column) -> Column:
+        total = F.aggregate(r, F.lit(0).cast("long"), lambda sum_, row: sum_ + row["n"]).cast("string")
+        return F.concat(_lines(*_title(title), F.concat(F.lit("Total # crimes: "), total), *_subtitle(subtitle)),
+                        _texts(r, "text"), _lines("", "", SHARE_CSV_HEADER), _texts(r, "csv"))
+
+    return _render(rows, [F.col("position")], lines)
 
 
-def weekday_share_report(shares: DataFrame, title: str, subtitle: str) -> DataFrame:
+def weekday_share_report(shares: DataFrame, title: str, subtitle: str, before: tuple[str, ...] = ()) -> DataFrame:
     """One block per weekday, Sunday first, headed by its day count, then a CSV section.
 
-    Weekdays without incidents keep an empty block with a day count of 0.
+    Weekdays without incidents keep an empty block with a day count of 0. The lines ``before``
+    precede each block.
     """
-    summary = shares.agg(F.count(F.lit(1)).alias("_rows"))
-    head = _lines_of(summary, *_title(title, subtitle),
-                     _line(2, 0, 1, ""), _line(2, 0, 2, ""),
-                     _line(2, 0, 3, WEEKDAY_SHARE_CSV_HEADER))
-    days = (summary.select(F.posexplode(F.array(*[F.lit(d) for d in WEEKDAYS]))
-                           .alias("pos", "weekday"))
-            .join(shares.groupBy("weekday").agg(F.max("n_days").alias("n_days")),
-                  "weekday", "left"))
-    n_days = F.coalesce(F.col("n_days"), F.lit(0)).cast("string")
-    blocks = _lines_of(
-        days,
-        _line(1, F.col("pos"), -5, ""), _line(1, F.col("pos"), -4, ""),
-        _line(1, F.col("pos"), -3, BLOCK_RULE), _line(1, F.col("pos"), -2, F.col("weekday")),
-        _line(1, F.col("pos"), -1, F.concat(F.lit("Total Number of "), F.col("weekday"),
-                                            F.lit("s: "), n_days)),
-        _line(1, F.col("pos"), 0, BLOCK_RULE))
     pct = two_decimals("pct")
-    wd = _weekday_no(F.col("weekday")) - 1
-    body = _lines_of(
-        shares,
-        _line(1, wd, F.col("position"), F.format_string("%s (%d): %s", "category", "n", pct)),
-        _line(3, wd, F.col("position"), F.concat_ws(",", "weekday", "category",
-                                                    F.col("n").cast("string"), pct)))
-    return _number(head.unionByName(blocks).unionByName(body))
-
-
-def interval_csv_line(stats: DataFrame) -> Column:
-    """``weekday,category,total,mean,stddev,half_width`` with two-decimal numbers."""
-    return F.concat_ws(",", "weekday", "category", F.col("total").cast("string"),
-                       two_decimals("mean"), two_decimals("stddev"), two_decimals("half_width"))
-
-
-def interval_report(stats: DataFrame, title: str, subtitle: str) -> DataFrame:
-    """Blocks per weekday with totals, means ± deviations and 95% intervals, then CSV."""
-    summary = stats.agg(F.count(F.lit(1)).alias("_rows"))
-    head = _lines_of(summary, *_title(title, subtitle),
-                     _line(2, 0, 1, ""), _line(2, 0, 2, ""), _line(2, 0, 3, INTERVAL_CSV_HEADER))
-    days = (summary.select(F.posexplode(F.array(*[F.lit(d) for d in WEEKDAYS]))
-                           .alias("pos", "weekday"))
-            .join(stats.groupBy("weekday").agg(F.max("n_days").alias("n_days")),
-                  "weekday", "left"))
-    n_days = F.coalesce(F.col("n_days"), F.lit(0)).cast("string")
-    blocks = _lines_of(
-        days,
-        _line(1, F.col("pos"), -3, BLOCK_RULE),
-        _line(1, F.col("pos"), -2, F.concat(F.col("weekday"), F.lit(" (Occurrences "), n_days,
-                                            F.lit(")"))),
-        _line(1, F.col("pos"), -1, BLOCK_RULE),
-        _line(1, F.col("pos"), AFTER_ROWS, ""), _line(1, F.col("pos"), AFTER_ROWS + 1, ""))
-    ranked = stats.withColumn("_row", F.row_number().over(
-        Window.partitionBy("weekday").orderBy("category")))
-    wd = _weekday_no(F.col("weekday")) - 1
-    mean = two_decimals("mean")
-    text = F.concat(F.col("category"), F.lit(" Occurrences "), F.col("total").cast("string"),
-                    F.lit(", Average "), mean, F.lit(" ± "), two_decimals("stddev"),
-                    F.lit(", .95 Confidence Interval "), mean, F.lit(" ± "),
-                    two_decimals("half_width"))
-    body = _lines_of(ranked, _line(1, wd, F.col("_row"), text),
-                     _line(3, wd, F.col("_row"), interval_csv_line(stats)))
-    return _number(head.unionByName(blocks).unionByName(body))
+    rows = shares.select("weekday", "position", "n_days", F.format_string("%s (%d): %s", "category", "n", pct).alias("text"),
+                         F.concat_ws(",", "weekday", "category", F.col("n").cast("string"), pct).alias("csv"))
+
+    def heading(day: str, days: Column) -> list[str | Column]:
+        return [*before, BLOCK_RULE, day, F.concat(F.lit(f"Total Number of {day}s: "), days), BLOCK_RULE]
+
+    return _render(rows, [_weekday_no("weekday"), F.col("position")], lambda r: F.concat(
+        _lines(*_title(title), *_subtitle(subtitle)), _blocks(r, heading),
+        _lines("", "", WEEKDAY_SHARE_CSV_HEADER), _texts(r, "csv")))
+
+
+def _interval_rows(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    mean, stddev, half_width = (two_decimals(c) for c in ("mean", "stddev", "half_width"))
+    total = F.col("total").cast("string")
+    text = F.concat(F.col("category"), F.lit(" Occurrences "), total, F.lit(", Average "), mean, F.lit(" ± "), stddev,
+                    F.lit(", .95 Confidence Interval "), mean, F.lit(" ± "), half_width)
+    return stats.select(*by, "weekday", "category", "n_days", text.alias("text"),
+                        F.concat_ws(",", "weekday", "category", total, mean, stddev, half_width).alias("csv"))
+
+
+def interval_report(stats: DataFrame, title: str | Column, subtitle: str,
+                    by: tuple[str, ...] = (), reports: DataFrame | None = None) -> DataFrame:
+    """Blocks per weekday with totals, means ± deviations and 95% intervals, then CSV.
+
+    With ``by``, ``title`` may be a column of ``reports``, which lists all reports to print.
+    """
+    def heading(day: str, days: Column) -> list[str | Column]:
+        return [BLOCK_RULE, F.concat(F.lit(f"{day} (Occurrences "), days, F.lit(")")), BLOCK_RULE]
+
+    return _render(_interval_rows(stats, by), [_weekday_no("weekday"), F.col("category")], lambda r: F.concat(
+        _lines(*_title(title), *_subtitle(subtitle)), _blocks(r, heading, after=("", "")),
+        _lines("", "", INTERVAL_CSV_HEADER), _texts(r, "csv")), by, reports)
 
 
 def interval_csv(stats: DataFrame) -> DataFrame:
     """CSV lines of interval results: header, then rows by weekday and category."""
-    summary = stats.agg(F.count(F.lit(1)).alias("_rows"))
-    head = _lines_of(summary, _line(0, 0, 0, INTERVAL_CSV_HEADER))
-    ranked = stats.withColumn("_row", F.row_number().over(
-        Window.partitionBy("weekday").orderBy("category")))
-    body = _lines_of(ranked, _line(1, _weekday_no(F.col("weekday")), F.col("_row"),
-                                   interval_csv_line(stats)))
-    return _number(head.unionByName(body))
+    return _render(_interval_rows(stats), [_weekday_no("weekday"), F.col("category")],
+                   lambda r: F.concat(_lines(INTERVAL_CSV_HEADER), _texts(r, "csv")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lunacohort.operators.reports import (
     interval_csv,
@@ -10,7 +11,7 @@ from lunacohort.operators.reports import (
     share_report,
     weekday_share_report,
 )
-from lunacohort.plans import intervals, shares, weekdays
+from lunacohort.plans import intervals, matrix, shares, weekdays
 
 # Titles and subtitles of the reports, as the older reports print them.
 SHARE_TITLES = {
@@ -31,23 +32,14 @@ WEEKDAY_TITLES = {
         "Day of Week Crime With Non-Full Moon Statistics",
         "Crime Percentage By Type Only on Non-Full Moons on Corresponding Day of Week"),
 }
-_ABNORMAL_EVENT = "A daily mean beyond the other days' interval is unusual."
-_ABNORMAL_BASE = "They give the usual range of each daily mean."
+INTERVAL_SUBTITLE = "Incidents a day, with the range that the mean of such days should lie in"
 INTERVAL_TITLES = {
-    "interval_event": ("Day of Week Crime .95 Confidence Interval Full Moon",
-                       f"Days of a full moon, all places. {_ABNORMAL_EVENT}"),
-    "interval_event_indoor": ("Day of Week Crime .95 Confidence Interval Full Moon Inside",
-                              f"Days of a full moon, indoor places. {_ABNORMAL_EVENT}"),
-    "interval_event_outdoor": ("Day of Week Crime .95 Confidence Interval Full Moon Outside",
-                               f"Days of a full moon, outdoor places. {_ABNORMAL_EVENT}"),
-    "interval_non_event": ("Day of Week Crime .95 Confidence Interval Not Full Moon",
-                           f"Days without a full moon, all places. {_ABNORMAL_BASE}"),
-    "interval_non_event_indoor": (
-        "Day of Week Crime .95 Confidence Interval Not Full Moon Inside",
-        f"Days without a full moon, indoor places. {_ABNORMAL_BASE}"),
-    "interval_non_event_outdoor": (
-        "Day of Week Crime .95 Confidence Interval Not Full Moon Outside",
-        f"Days without a full moon, outdoor places. {_ABNORMAL_BASE}"),
+    "interval_event": "Day of Week Crime .95 Confidence Interval Full Moon",
+    "interval_event_indoor": "Day of Week Crime .95 Confidence Interval Full Moon Inside",
+    "interval_event_outdoor": "Day of Week Crime .95 Confidence Interval Full Moon Outside",
+    "interval_non_event": "Day of Week Crime .95 Confidence Interval Not Full Moon",
+    "interval_non_event_indoor": "Day of Week Crime .95 Confidence Interval Not Full Moon Inside",
+    "interval_non_event_outdoor": "Day of Week Crime .95 Confidence Interval Not Full Moon Outside",
 }
 
 
@@ -58,12 +50,12 @@ def share_report_for(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 def weekday_share_report_for(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     title, subtitle = WEEKDAY_TITLES[job]
-    return weekday_share_report(getattr(weekdays, job)(spark, data_dir), title, subtitle)
+    before = ("", "") if job == "weekday_share_all" else ()
+    return weekday_share_report(getattr(weekdays, job)(spark, data_dir), title, subtitle, before)
 
 
 def interval_report_for(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    title, subtitle = INTERVAL_TITLES[job]
-    return interval_report(getattr(intervals, job)(spark, data_dir), title, subtitle)
+    return interval_report(getattr(intervals, job)(spark, data_dir), INTERVAL_TITLES[job], INTERVAL_SUBTITLE)
 
 
 def share_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +76,14 @@ def interval_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-moon weekday interval results as CSV lines with a header."""
     return interval_csv(intervals.interval_event(spark, data_dir))
+
+
+def interval_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six weekday interval reports from one pass over the incidents, keyed by cohort and location class."""
+    jobs = [(cohort, cls, INTERVAL_TITLES[f"interval_{cohort}" + (f"_{cls}" if cls != "any" else "")])
+            for cohort in ("event", "non_event") for cls in ("any", "indoor", "outdoor")]
+    titles = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(cohort).alias("cohort"), F.lit(cls).alias("location_class"), F.lit(title).alias("title"))
+        for cohort, cls, title in jobs])))
+    return interval_report(matrix.interval_matrix(spark, data_dir), F.col("title"), INTERVAL_SUBTITLE,
+                           by=("cohort", "location_class"), reports=titles)

@@ -9,7 +9,8 @@ import pytest
 
 from conftest import data_root, run_sql
 from lunacohort.functions import WEEKDAYS
-from lunacohort.plans import intervals, reports, shares
+from lunacohort.operators.reports import interval_report
+from lunacohort.plans import intervals, reports, shares, weekdays
 
 
 def two(x: float) -> str:
@@ -48,13 +49,48 @@ def test_results_csv_export(spark, scale):
     assert lines(reports.results_csv_export(spark, data_dir)) == expected
 
 
-def test_weekday_and_interval_reports_keep_every_weekday(spark, sf0001):
-    text = lines(reports.weekday_share_report_text(spark, sf0001))
-    assert [t for t in text if t.startswith("Total Number of ")] == [
-        t for t in text if t.startswith("Total Number of ")]
-    assert sum(t in WEEKDAYS for t in text) == 7
-    text = lines(reports.interval_report_text(spark, sf0001))
-    assert sum(t.endswith(")") and "(Occurrences" in t for t in text) == 7
+RULE = "=" * 12
+
+
+@pytest.mark.parametrize("job", ["weekday_share_all", "weekday_share_event"])
+def test_weekday_share_report(spark, sf0001, job):
+    rows = run_sql(sf0001, getattr(weekdays, f"{job.upper()}_SQL"))
+    title, subtitle = reports.WEEKDAY_TITLES[job]
+    expected, csv = [title, "=" * len(title), subtitle, "-" * len(subtitle)], []
+    for day in WEEKDAYS:
+        own = rows[rows.weekday == day].sort_values("position")
+        expected += ["", ""] * (job == "weekday_share_all")
+        expected += [RULE, day, f"Total Number of {day}s: {own.n_days.max() if len(own) else 0}", RULE]
+        expected += [f"{r.category} ({r.n}): {two(r.pct)}" for r in own.itertuples()]
+        csv += [f"{day},{r.category},{r.n},{two(r.pct)}" for r in own.itertuples()]
+    expected += ["", "", "Day Of Week,Type,Number,% of Total", *csv]
+    assert lines(reports.weekday_share_report_for(spark, sf0001, job)) == expected
+
+
+def test_interval_reports(spark, sf0001):
+    found = reports.interval_matrix_report(spark, sf0001).cache()
+    assert found.select("cohort", "location_class").distinct().count() == 6
+    for job, title in reports.INTERVAL_TITLES.items():
+        rows = run_sql(sf0001, getattr(intervals, f"{job.upper()}_SQL"))
+        expected, csv = [title, "=" * len(title), reports.INTERVAL_SUBTITLE, "-" * len(reports.INTERVAL_SUBTITLE)], []
+        for day in WEEKDAYS:
+            own = rows[rows.weekday == day].sort_values("category")
+            expected += [RULE, f"{day} (Occurrences {own.n_days.max() if len(own) else 0})", RULE]
+            for r in own.itertuples():
+                mean, dev, half = two(r.mean), two(r.stddev), two(r.half_width)
+                expected.append(f"{r.category} Occurrences {r.total}, Average {mean} ± {dev}, .95 Confidence Interval {mean} ± {half}")
+                csv.append(f"{day},{r.category},{r.total},{mean},{dev},{half}")
+            expected += ["", ""]
+        expected += ["", "", "Day Of Week,Type,Number,Ave,StdDev,ConfIntv", *csv]
+        cohort = "non_event" if "non_event" in job else "event"
+        place = job.rpartition("_")[2] if job.endswith("door") else "any"
+        assert lines(found.where(f"cohort = '{cohort}' and location_class = '{place}'")) == expected
+    assert lines(reports.interval_report_text(spark, sf0001)) == lines(found.where("cohort = 'event' and location_class = 'any'"))
+
+
+def test_report_without_rows(spark, sf0001):
+    empty = intervals.interval_event(spark, sf0001).where("false")
+    assert len(lines(interval_report(empty, "T", "S"))) == 4 + 7 * 5 + 3
 
 
 def test_half_up_rounding(spark):
