@@ -25,15 +25,13 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def parts(docs: DataFrame, text: str, part_bytes: int = PART_BYTES) -> int:
-    """How many parts the texts need."""
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(partitions(docs.sparkSession), -(-total // part_bytes))
+def text_size(docs: DataFrame, text: str) -> int:
+    return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
 def deal(docs: DataFrame, doc_id: str, text: str, into: int | None = None) -> DataFrame:
     """`part`, `id`, `text` and, as `row`, the other columns of each document. Rows without an id come after all others."""
-    into = into or parts(docs, text)
+    into = into or max(partitions(docs.sparkSession), -(-text_size(docs, text) // PART_BYTES))
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
     return docs.select(F.pmod(F.xxhash64(key), F.lit(into)).cast("int").alias("part"), key.alias("id"), F.col(text).alias("text"), F.struct(*(c for c in docs.columns if c != text)).alias("row"))
 

@@ -81,8 +81,9 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     parts the texts are dealt to, as each part tests them on its own texts. Without training rows every word is equally likely.
     """
     spark = docs.sparkSession
-    parts = exchange.parts(docs, text, PART_BYTES)
-    buckets, bits = 2 * parts, suffix_tree.key_bits(parts * PART_BYTES)
+    size = exchange.text_size(docs, text)
+    full = size // PART_BYTES + 1
+    parts, buckets, bits = max(exchange.partitions(spark), full), 2 * full, suffix_tree.key_bits(size)
     dealt = exchange.deal(docs, doc_id, text, parts).withColumn("train", F.coalesce(F.col("row")[train], F.lit(False)))
     path = fresh_path(spark, "word-counts")
     sent = dealt.select("part", "text", "train").groupBy("part").applyInArrow(lambda t: _send(t, buckets, bits), exchange.BLOCKS)
