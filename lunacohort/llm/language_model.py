@@ -2,8 +2,8 @@
 
 The model is a probabilistic suffix tree over words, with counts from all training texts. It may have
 any number of contexts and is never held in one place: each part of the table sends the counts of its
-own word sequences, with what they gain as contexts, and gets back the totals of those that other
-parts have too.
+own word sequences and gets back the totals of those that other parts have too. With these totals it
+tests its contexts, and what the parts gain from a context is added up before any of them drops it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,46 +25,68 @@ from lunacohort.session import fresh_path
 PART_BYTES = 12 << 20
 
 _TOTALS = "part int, keys binary, notes binary, tokens long, kinds long"
-_COUNT_BITS, _MOST_GAIN = 40, (1 << 23) - 1
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
-def _read(table: pa.Table, bits: int) -> tuple[Sequences, np.ndarray, np.ndarray]:
-    """The sequences of a part, with the count and gain of each in its training texts."""
-    found = suffix_tree.sequences(table, bits)
-    train = table["train"].to_numpy().astype(bool)[found.text]
-    count = found.count(train)
-    return found, count, suffix_tree.gains(found, count, train)
+def _blocks(table: pa.Table, found: Sequences, buckets: int, notes: np.ndarray, send: np.ndarray) -> pa.Table:
+    """The chosen sequences with their notes; a block holds a single length."""
+    part = table["part"][0].as_py()
+    return pa.concat_tables(exchange.blocks(part, found.keys[a:b][send[a:b]], buckets, notes[a:b][send[a:b]]) for a, b in pairwise(found.first))
+
+
+def _trained(table: pa.Table, found: Sequences) -> np.ndarray:
+    """Which tokens are learned from."""
+    return table["train"].to_numpy().astype(bool)[found.text]
 
 
-def _send(table: pa.Table, buckets: int, bits: int) -> pa.Table:
-    """Each note holds a gain above a count of `_COUNT_BITS` bits."""
-    found, count, gain = _read(table, bits)
-    note = (np.clip(gain, -_MOST_GAIN, _MOST_GAIN) << _COUNT_BITS) + count
-    return pa.concat_tables(exchange.blocks(table["part"][0].as_py(), found.keys[a:b], buckets, note[a:b]) for a, b in pairwise(found.first))
+def _send_counts(table: pa.Table, buckets: int, bits: int) -> pa.Table:
+    found = suffix_tree.sequences(table, bits)
+    return _blocks(table, found, buckets, found.count(_trained(table, found)), np.ones(len(found.keys), bool))
 
 
 def _total(table: pa.Table) -> pa.Table:
-    """Totals of the keys that several parts sent, less than zero for contexts that lose; and, once, the sums over all single tokens."""
-    keys, note = [exchange.unpack(k) for k in table["keys"].to_pylist()], exchange.notes(table)
-    every = np.concatenate(keys)
-    known, at = np.unique(every, return_inverse=True)
-    count, gain = (np.bincount(at, x).astype(np.int64) for x in (note & (1 << _COUNT_BITS) - 1, note >> _COUNT_BITS))
+    """Totals of the keys that several parts sent; and, once, the sums over all single tokens."""
+    keys = [exchange.unpack(k) for k in table["keys"].to_pylist()]
+    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    count = np.bincount(at, exchange.notes(table)).astype(np.int64)
     shared, single = np.bincount(at)[at] > 1, count[suffix_tree.single(known)]
-    answer = np.where(gain < 0, ~count, count)[at]
     cuts, rest = np.cumsum([len(k) for k in keys])[:-1], [0] * (len(keys) - 1)
-    chosen = [(k[s], a[s]) for k, a, s in zip(keys, np.split(answer, cuts), np.split(shared, cuts), strict=True)]
+    chosen = [(k[s], a[s]) for k, a, s in zip(keys, np.split(count[at], cuts), np.split(shared, cuts), strict=True)]
     return pa.table({"part": table["part"], "keys": pa.array([exchange.pack(k) for k, _ in chosen], pa.binary()),
                      "notes": pa.array([exchange.pack_notes(a) for _, a in chosen], pa.binary()),
                      "tokens": pa.array([int(single.sum()), *rest], pa.int64()), "kinds": pa.array([int((single > 0).sum()), *rest], pa.int64())})
 
 
-def _score(table: pa.Table, totals: pa.Table, bits: int, tokens: int, kinds: int) -> pa.Table:
-    found, count, gain = _read(table, bits)
-    kept, texts = gain >= 0, table.num_rows
-    for keys, answer in zip(totals["keys"], totals["notes"], strict=True):
-        at, answer = found.find(exchange.unpack(keys.as_py())), exchange.unpack_notes(answer.as_py())
-        kept[at], count[at] = answer >= 0, np.where(answer < 0, ~answer, answer)
+def _counts(table: pa.Table, found: Sequences, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Count of each sequence in all parts, and which of them other parts have too."""
+    count, shared = found.count(_trained(table, found)), np.zeros(len(found.keys), bool)
+    for keys, total in zip(totals["keys"], totals["notes"], strict=True):
+        at = found.find(exchange.unpack(keys.as_py()))
+        count[at], shared[at] = exchange.unpack_notes(total.as_py()), True
+    return count, shared
+
+
+def _send_gains(table: pa.Table, totals: pa.Table, buckets: int, bits: int, tokens: int, kinds: int) -> pa.Table:
+    """What contexts gain in this part. Those that no other part has are sent only if they lose."""
+    found = suffix_tree.sequences(table, bits)
+    count, shared = _counts(table, found, totals)
+    gain = suffix_tree.gains(found, count, _trained(table, found), tokens, kinds)
+    return _blocks(table, found, buckets, gain, found.contexts() & (shared | (gain < 0)))
+
+
+def _losing(keys: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    _, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, gain)[at] < 0
+
+
+def _score(table: pa.Table, received: pa.Table, bits: int, tokens: int, kinds: int) -> pa.Table:
+    """Rows of `received` without notes name the contexts to drop, all others hold totals."""
+    found, texts = suffix_tree.sequences(table, bits), table.num_rows
+    is_total = pc.is_valid(received["notes"])
+    count, _ = _counts(table, found, received.filter(is_total))
+    kept = np.ones(len(count), bool)
+    for keys in received.filter(pc.invert(is_total))["keys"]:
+        kept[found.find(exchange.unpack(keys.as_py()))] = False
     own = count[found.at[0]]
     base, score = (np.bincount(found.text, np.log10(p), texts) for p in (suffix_tree.single_chance(own, tokens, kinds), suffix_tree.chances(found, count, kept, tokens, kinds)))
     n_tokens, n_known = (np.bincount(t, minlength=texts).astype(np.int64) for t in (found.text, found.text[own > 0]))
@@ -77,22 +100,26 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     The rows where the boolean column `train` is true are learned from. Tokens are the words, A-Z in
     lower case, and one end a text, so a null or empty text has one token. Both scores are log10
     probabilities: `base_score` from smoothed counts of single tokens, `score` from the whole model.
-    Repeated rows count as often as they come. Which contexts are kept depends a little on how many
-    parts the texts are dealt to, as each part tests them on its own texts. Without training rows every word is equally likely.
+    Repeated rows count as often as they come. Without training rows every word is equally likely.
     """
     spark = docs.sparkSession
     size = exchange.text_size(docs, text)
     full = size // PART_BYTES + 1
     parts, buckets, bits = max(exchange.partitions(spark), full), 2 * full, suffix_tree.key_bits(size)
     dealt = exchange.deal(docs, doc_id, text, parts).withColumn("train", F.coalesce(F.col("row")[train], F.lit(False)))
+    texts = dealt.select("part", "text", "train")
     path = fresh_path(spark, "word-counts")
-    sent = dealt.select("part", "text", "train").groupBy("part").applyInArrow(lambda t: _send(t, buckets, bits), exchange.BLOCKS)
+    sent = texts.groupBy("part").applyInArrow(lambda t: _send_counts(t, buckets, bits), exchange.BLOCKS)
     sent.groupBy("bucket").applyInArrow(_total, _TOTALS).write.parquet(path)
     totals = spark.read.schema(_TOTALS).parquet(path)
     tokens, kinds = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("kinds")).first())
+    totals = totals.filter(F.length("keys") > 0).select("part", "keys", "notes")
+    path = fresh_path(spark, "losing-contexts")
+    gains = texts.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(lambda t, c: _send_gains(t, c, buckets, bits, tokens, kinds), exchange.BLOCKS)
+    gains.groupBy("bucket").applyInArrow(lambda t: exchange.answers(t, _losing), exchange.ANSWERS).write.parquet(path)
+    losing = spark.read.schema(exchange.ANSWERS).parquet(path).withColumn("notes", F.lit(None).cast("binary"))
     row = dealt.schema["row"].dataType.simpleString()
-    answers = totals.filter(F.length("keys") > 0).select("part", "keys", "notes")
-    out = dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda t, c: _score(t, c, bits, tokens, kinds), f"row {row}, {_SCORES}")
+    out = dealt.groupBy("part").cogroup(totals.union(losing).groupBy("part")).applyInArrow(lambda t, c: _score(t, c, bits, tokens, kinds), f"row {row}, {_SCORES}")
     return out.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 

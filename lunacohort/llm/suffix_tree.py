@@ -4,7 +4,7 @@ The contexts of a token are the one to `DEPTH` words before it in its text. A co
 predicts its successors at least as well as its shorter suffix does, each judged without its own
 occurrence. A kept context mixes the counts of its successors with what its suffix expects.
 
-Each part of the corpus tests contexts on its own texts. The caller adds up counts and gains of all parts.
+A part of the corpus numbers its own sequences of words. The caller puts in the counts of all parts, and adds up their gains.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ SUFFIX_WEIGHT = 1.0
 #: Added to the count of every single token.
 SMOOTHING = 0.1
 #: Gains are whole numbers of this many a nat, so that their sums do not depend on the order.
-GAIN_STEPS = 10
+GAIN_STEPS = 1000
 #: Stands for the end of a text among the words.
 END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +46,13 @@ class Sequences:
         """How often each sequence ends at one of the tokens that a mask chooses."""
         return sum(np.bincount(self.at[n, tokens & (self.place >= n)], minlength=len(self.keys)) for n in range(DEPTH + 1))
 
+    def contexts(self) -> np.ndarray:
+        """Which sequences have a token after them."""
+        out = np.zeros(len(self.keys), bool)
+        for n in range(1, DEPTH + 1):
+            out[self.at[n - 1, np.flatnonzero(self.place >= n) - 1]] = True
+        return out
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Numbers of some sequences of the same length."""
         n = int(keys[0] & _LENGTH)
@@ -89,9 +96,8 @@ def single_chance(count: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
     return (count + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1))
 
 
-def gains(found: Sequences, count: np.ndarray, train: np.ndarray) -> np.ndarray:
+def gains(found: Sequences, count: np.ndarray, train: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
     """By how much each sequence, as a context, predicts the training tokens after it better than its suffix does."""
-    tokens, kinds = int(train.sum()), int((count[single(found.keys)] > 0).sum())
     out = np.zeros(len(count), np.int64)
     for start in range(0, len(train), _RUN):
         run = slice(start, start + _RUN)

@@ -36,50 +36,50 @@ def test_documents(spark, sf001, odd):
         assert sum(r["score"] for r in unseen) > 0.9 * sum(r["base_score"] for r in unseen)
 
 
-def plain_scores(docs, train, part):
+def plain_scores(docs, train):
     """The same model with dictionaries, one text after the other."""
     own = {d: tokens(t) for d, t in docs.items()}
+    count = Counter(tuple(own[d][i - n : i + 1]) for d in train for i in range(len(own[d])) for n in range(min(i, DEPTH) + 1))
+    total, kinds = sum(c for k, c in count.items() if len(k) == 1), sum(len(k) == 1 for k in count)
 
-    def count_of(chosen):
-        return Counter(tuple(own[d][i - n : i + 1]) for d in chosen for i in range(len(own[d])) for n in range(min(i, DEPTH) + 1))
-
-    def chances(count, size, text, i, less, kept):
-        out = [(count[text[i],] - less + 0.1) / (size[0] - less + 0.1 * (size[1] + 1))]
+    def chances(text, i, less, kept):
+        out = [(count[text[i],] - less + 0.1) / (total - less + 0.1 * (kinds + 1))]
         for n in range(1, min(i, DEPTH) + 1):
             context = tuple(text[i - n : i])
             if kept(context):
                 out.append((count[*context, text[i]] - less + out[-1]) / (count[context] - less + 1))
         return out
 
-    def size_of(count):
-        return sum(c for k, c in count.items() if len(k) == 1), sum(len(k) == 1 for k in count)
-
     gain = Counter()
-    for p in set(part.values()):
-        here = [d for d in train if part[d] == p]
-        count = count_of(here)
-        size = size_of(count)
-        for d in here:
-            for i in range(len(own[d])):
-                found = chances(count, size, own[d], i, 1, lambda _: True)
-                for n in range(1, len(found)):
-                    gain[tuple(own[d][i - n : i])] += round(10 * math.log(found[n] / found[n - 1]))
-    count = count_of(train)
-    size = size_of(count)
-    return {d: sum(math.log10(chances(count, size, text, i, 0, lambda c: count[c] and gain[c] >= 0)[-1]) for i in range(len(text))) for d, text in own.items()}
+    for d in train:
+        for i in range(len(own[d])):
+            found = chances(own[d], i, 1, lambda _: True)
+            for n in range(1, len(found)):
+                gain[tuple(own[d][i - n : i])] += round(1000 * math.log(found[n] / found[n - 1]))
+    return {d: sum(math.log10(chances(text, i, 0, lambda c: count[c] and gain[c] >= 0)[-1]) for i in range(len(text))) for d, text in own.items()}
 
 
 def test_suffix_tree_against_dictionaries(spark, odd):
     docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     docs |= {-1: None, -2: "", -3: " A  b\n", -4: "a b a b a b c " * 300, -5: "a b", -6: "unseen"}
     frame = spark.createDataFrame([(d, t, d % 3 > 0) for d, t in docs.items()], "doc_id long, text string, train boolean")
-    part = {r["id"]: r["part"] for r in key_exchange.deal(frame, "doc_id", "text").collect()}
-    assert len(set(part.values())) > 1
-    want = plain_scores(docs, [d for d in docs if d % 3], part)
+    assert len({r["part"] for r in key_exchange.deal(frame, "doc_id", "text").collect()}) > 1
+    want = plain_scores(docs, [d for d in docs if d % 3])
     for r in language_model.score_texts(frame, "train").collect():
         assert math.isclose(r["score"], want[r["row"]["doc_id"]], rel_tol=1e-6)
 
 
+def test_contexts_seen_once_in_each_part(spark, monkeypatch):
+    """A context that never foretells its next word is dropped, however the texts are dealt."""
+    docs = {d: f"then w{d} w{d} w{d}" for d in range(40)}
+    frame = spark.createDataFrame([(d, t, True) for d, t in docs.items()], "doc_id long, text string, train boolean")
+    want = plain_scores(docs, docs)
+    for parts in (1, 8, 64):
+        monkeypatch.setattr(key_exchange, "partitions", lambda _, n=parts: n)
+        for r in language_model.score_texts(frame, "train").collect():
+            assert math.isclose(r["score"], want[r["row"]["doc_id"]], rel_tol=1e-9)
+
+
 def test_no_training_rows(spark):
     frame = spark.createDataFrame([(1, "ab", False), (2, None, None)], "doc_id int, text string, train boolean")
     assert {r["n_known"] for r in language_model.score_texts(frame, "train").collect()} == {0}
