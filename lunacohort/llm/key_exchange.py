@@ -19,6 +19,8 @@ BLOCKS = "part int, bucket int, keys binary, notes binary"
 ANSWERS = "part int, keys binary"
 #: Text in a part, at most, unless one text is longer.
 PART_BYTES = 128 << 20
+#: Text whose keys a bucket receives, at most: a task holds all keys of its bucket.
+BUCKET_BYTES = 16 << 20
 
 
 def partitions(spark: SparkSession) -> int:
@@ -29,9 +31,15 @@ def text_size(docs: DataFrame, text: str) -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
+def parts_and_buckets(docs: DataFrame, text: str) -> tuple[int, int]:
+    """How many of each keep every task in memory, however much text there is."""
+    size, least = text_size(docs, text), partitions(docs.sparkSession)
+    return max(least, -(-size // PART_BYTES)), max(2 * least, -(-size // BUCKET_BYTES))
+
+
 def deal(docs: DataFrame, doc_id: str, text: str, into: int | None = None) -> DataFrame:
     """`part`, `id`, `text` and, as `row`, the other columns of each document. Rows without an id come after all others."""
-    into = into or max(partitions(docs.sparkSession), -(-text_size(docs, text) // PART_BYTES))
+    into = into or parts_and_buckets(docs, text)[0]
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
     return docs.select(F.pmod(F.xxhash64(key), F.lit(into)).cast("int").alias("part"), key.alias("id"), F.col(text).alias("text"), F.struct(*(c for c in docs.columns if c != text)).alias("row"))
 

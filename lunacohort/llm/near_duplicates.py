@@ -177,8 +177,8 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     words has no shingles and no links. Rows that share an id count as one document in links; rows
     without an id share the id 2 ** 63 - 1. Shingles are compared by 51-bit hashes.
     """
-    buckets = 2 * exchange.partitions(docs.sparkSession)
-    dealt = exchange.deal(docs, doc_id, text)
+    parts, buckets = exchange.parts_and_buckets(docs, text)
+    dealt = exchange.deal(docs, doc_id, text, parts)
     sent = dealt.groupBy("part").applyInArrow(lambda t: _send(t, buckets), exchange.BLOCKS)
     spread = sent.groupBy("bucket").applyInArrow(_spread, exchange.ANSWERS)
     rows = _stored(dealt.groupBy("part").cogroup(spread.groupBy("part")).applyInArrow(_sets, _SETS.format(row=dealt.schema["row"].dataType.simpleString())), "shingle-sets")

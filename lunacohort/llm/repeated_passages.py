@@ -120,8 +120,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     as later than all others. White space between kept words stays as it is, and a null text null.
     Windows are compared by 64-bit hashes.
     """
-    buckets = 2 * exchange.partitions(docs.sparkSession)
-    dealt = exchange.deal(docs, doc_id, text)
+    parts, buckets = exchange.parts_and_buckets(docs, text)
+    dealt = exchange.deal(docs, doc_id, text, parts)
     row = dealt.schema["row"].dataType.simpleString()
     anchors = dealt.groupBy("part").applyInArrow(lambda t: _send_anchors(t, buckets), exchange.BLOCKS)
     shared = anchors.groupBy("bucket").applyInArrow(lambda t: exchange.answers(t, exchange.in_two_parts), exchange.ANSWERS)
