@@ -197,7 +197,16 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest id, with its columns. Repeated ids count once; rows without an id stay."""
-    later = group_near_duplicates(docs.select("doc_id", "text")).filter(F.col("row.doc_id") != F.col("component_id")).select("row.doc_id")
-    kept = docs.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).join(later, "doc_id", "left_anti")
-    return kept.select(*docs.columns).union(docs.filter(F.col("doc_id").isNull()))
+    """One document of each group, that with the smallest id, with its columns. Rows without an id stay.
+
+    Rows that share an id are different documents if their texts differ. Of rows with the same id and
+    text, that whose other columns come first as JSON stays.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = group_near_duplicates(docs.select(key, "doc_id", "text"), "key").filter(F.col("row.doc_id").isNotNull())
+    first = groups.groupBy("component_id").agg(F.min(F.struct("row.doc_id", "row.key")).alias("first")).select("first.key")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    order = F.to_json(F.struct(*others)) if others else F.lit(0)
+    rows = docs.filter(F.col("doc_id").isNotNull()).select(key, order.alias("order"), F.struct(*docs.columns).alias("row")).join(first, "key", "left_semi")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
+    return rows.withColumn("place", place).filter(F.col("place") == 1).select("row.*").union(docs.filter(F.col("doc_id").isNull()))

@@ -57,6 +57,14 @@ def test_chains_and_odd_rows(spark, monkeypatch):
     assert near_duplicates.without_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, one, "y"), (1, one, "x"), (1, two, "z"), (2, one + " end", "x"), (3, two + " end", "x"), (None, one, "x"), (4, None, "x"), (4, "", "x")]
+    for given in (rows, rows[::-1]):
+        left = near_duplicates.without_near_duplicates(spark.createDataFrame(given, "doc_id long, text string, source string"))
+        assert {tuple(r) for r in left.collect()} == {rows[i] for i in (1, 2, 5, 6, 7)} and left.count() == 5
+
+
 def test_components(spark):
     pick = random.Random(2)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(pick.randrange(200, 300), pick.randrange(200, 300)) for _ in range(60)]
