@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Space, tab, newline, vertical tab, form feed, carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -21,6 +22,8 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 #: Texts are handled in runs of about this many bytes, to bound a task's memory.
 SLICE_BYTES = 2 << 20
+#: Bytes that are hashed at once.
+STRETCH_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,22 +89,46 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2 ** 64, up to 2 ** bits."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2 ** 64, for the bytes of a stretch."""
     def up(x: int) -> np.ndarray:
-        steps = np.full(1 << bits, x, np.uint64)
+        steps = np.full(STRETCH_BYTES, x, np.uint64)
         steps[0] = 1
         return np.multiply.accumulate(steps)
 
     return up(_BASE), up(pow(_BASE, -1, 1 << 64))
 
 
+def _long_sum(data: np.ndarray, values: np.ndarray, power: np.ndarray) -> int:
+    """The sum that `span_hashes` needs, of one span that is longer than a stretch."""
+    total = 0
+    for first in range(0, len(data), STRETCH_BYTES):
+        part = values[data[first : first + STRETCH_BYTES]]
+        total += int((part * power[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, first, 1 << 64)
+    return total % (1 << 64)
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """64-bit hashes of spans of bytes; equal spans have equal hashes wherever they lie."""
-    power, inverse = _powers(max(21, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(lower)[data] * power[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    """64-bit hashes of ascending spans of bytes; equal spans have equal hashes wherever they lie.
+
+    Bytes are taken a stretch at a time, so the memory needed beside the result doesn't grow with the text.
+    """
+    (power, inverse), values = _powers(), _byte_values(lower)
+    total, first = np.empty(len(start), np.uint64), 0
+    while first < len(start):
+        base = int(start[first])
+        last = int(np.searchsorted(end, base + STRETCH_BYTES, "right"))
+        if last <= first:
+            last = first + 1
+            total[first] = _long_sum(data[base : end[first]], values, power)
+        else:
+            part = values[data[base : end[last - 1]]]
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * power[: len(part)], out=sums[1:])
+            begin = np.minimum(start[first:last] - base, STRETCH_BYTES - 1)
+            total[first:last] = (sums[end[first:last] - base] - sums[begin]) * inverse[begin]
+        first = last
+    return mix(total + (end - start).astype(np.uint64))
 
 
 def spans(data: np.ndarray, text_start: np.ndarray, separators: bytes, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -146,3 +173,18 @@ def expand(first: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray
     source = np.repeat(np.arange(len(which)), counts)
     within = np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts)
     return first[which][source] + within, source
+
+
+def without_words(texts: pa.Array, words: Words, removed: np.ndarray) -> pa.Array:
+    """`texts` less the marked words, each with the white space up to the next word or the end of its text. Null stays null."""
+    if not removed.any():
+        return texts.cast(pa.string())
+    limit = np.append(words.start[1:], len(words.data))
+    limit = np.minimum(limit, np.repeat(words.text_start[1:], words.counts))
+    step = np.zeros(len(words.data) + 1, np.int8)
+    step[words.start[removed]] += 1
+    np.subtract.at(step, limit[removed], 1)
+    stays = np.cumsum(step, dtype=np.int8)[:-1] == 0
+    ends = np.append(0, np.cumsum(stays))[words.text_start].astype(np.int64)
+    left = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(words.data[stays].tobytes())])
+    return pc.if_else(texts.is_null(), pa.scalar(None, pa.string()), left.cast(pa.string()))
