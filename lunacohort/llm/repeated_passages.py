@@ -14,12 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lunacohort.llm import key_exchange as exchange
-from lunacohort.llm.words import Words, slices, split_words, windows
+from lunacohort.llm.words import Words, slices, split_words, windows, without_words
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
@@ -27,88 +26,89 @@ ANCHOR = WINDOW - PERIOD + 1
 
 
 def _runs(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in table.combine_chunks().to_batches():
+    for batch in table.to_batches():
         for rows in slices(batch, "text"):
             yield rows, split_words(rows.column("text"))
 
 
-def _anchors(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, shortened hash and document id of each anchor. Short hashes only make more passages compared."""
+def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and shortened hash of each anchor. Short hashes only make more passages compared."""
     at, key = windows(words, ANCHOR)
     place = at - np.repeat(words.first[:-1], words.counts)[at]
     chosen = np.isin(place % PERIOD, COVER)
-    at = at[chosen]
-    return at, key[chosen] >> np.uint64(16) << np.uint64(16), rows.column("id").to_numpy()[words.text_of_word()[at]]
+    return at[chosen], key[chosen] >> np.uint64(16) << np.uint64(16)
 
 
-def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *parts])
+def _owners(rows: pa.RecordBatch, words: Words, at: np.ndarray) -> np.ndarray:
+    return rows.column("id").to_numpy()[words.text_of_word()[at]]
+
+
+def _ends(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys with the least id of each, and once more with the greatest where that is another."""
+    keys, ids = (np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *found, strict=True))
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
+    first, last = edge[:-1], edge[1:] - 1
+    kept = np.sort(np.append(first, last[ids[last] != ids[first]]))
+    return keys[kept], ids[kept]
 
 
 def _send_anchors(table: pa.Table, buckets: int) -> pa.Table:
-    keys = np.unique(_joined([_anchors(*run)[1] for run in _runs(table)], np.uint64))
-    return exchange.blocks(table["part"][0].as_py(), keys, buckets)
+    """Each anchor of this part, twice if two of its documents have it."""
+    found = []
+    for rows, words in _runs(table):
+        at, key = _anchors(words)
+        found.append(_ends([(key, _owners(rows, words, at))]))
+    return exchange.blocks(table["part"][0].as_py(), _ends(found)[0], buckets)
 
 
 def _send_passages(table: pa.Table, answer: pa.Table, buckets: int) -> pa.Table:
-    """Extend shared anchors: the full windows that hold one, each with the smallest id in this part."""
+    """Extend shared anchors: the full windows that hold one, with the first and last document of this part that has them."""
     if not table.num_rows:
         return exchange.blocks(0, np.zeros(0, np.uint64), buckets, np.zeros(0, np.int64))
-    runs = [(rows, words, *_anchors(rows, words)) for rows, words in _runs(table)]
-    keys, ids = _joined([r[3] for r in runs], np.uint64), _joined([r[4] for r in runs], np.int64)
-    order = np.lexsort((ids, keys))
-    again = (keys[order][1:] == keys[order][:-1]) & (ids[order][1:] != ids[order][:-1])
-    shared = np.sort(np.append(exchange.received(answer), np.unique(keys[order][1:][again])))
-    found, owners = [], []
-    for rows, words, at, key, _ in runs:
-        marked = np.zeros(len(words.hash) + PERIOD, np.int64)
-        marked[at[exchange.among(key, shared)]] = 1
-        total = np.append(0, np.cumsum(marked))
+    shared, found = exchange.received(answer), []
+    for rows, words in _runs(table):
+        at, key = _anchors(words)
+        marked = np.zeros(len(words.hash) + PERIOD + 1, np.int32)
+        marked[at[exchange.among(key, shared)] + 1] = 1
+        total = np.cumsum(marked, dtype=np.int32)
         start, window = windows(words, WINDOW)
         near = total[start + PERIOD] > total[start]
-        found.append(window[near])
-        owners.append(rows.column("id").to_numpy()[words.text_of_word()[start[near]]])
-    keys, ids = _joined(found, np.uint64), _joined(owners, np.int64)
-    order = np.lexsort((ids, keys))
-    first = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
-    return exchange.blocks(table["part"][0].as_py(), keys[order][first], buckets, ids[order][first])
+        found.append(_ends([(window[near], _owners(rows, words, start[near]))]))
+    keys, ids = _ends(found)
+    return exchange.blocks(table["part"][0].as_py(), keys, buckets, ids)
+
+
+def _name_first(table: pa.Table) -> pa.Table:
+    """Tell each part which of its windows an earlier document has, and the id of the first that does."""
+    blocks = [exchange.unpack(k) for k in table["keys"].to_pylist()]
+    keys, ids = np.concatenate(blocks), exchange.notes(table)
+    first = exchange.least(keys, ids)
+    edge = np.cumsum([0, *map(len, blocks)])
+    rows = [(part, *(exchange.pack(keys[a:b][late]), exchange.pack_notes(first[a:b][late]))) for part, a, b in zip(table["part"].to_pylist(), edge[:-1], edge[1:], strict=True) if (late := ids[a:b] > first[a:b]).any()]
+    return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary()), "notes": pa.array([r[2] for r in rows], pa.binary())})
 
 
 def _cut(table: pa.Table, answer: pa.Table) -> pa.Table:
-    """Remove the words of passages that an earlier document has, in this part or, by the answer, in another."""
+    """Remove the words of passages that an earlier document has."""
     names = ["row", "kept_text", "n_words", "n_removed"]
     if not table.num_rows:
         return pa.table({"row": exchange.other_columns(table), "kept_text": pa.array([], pa.string()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64())})
-    elsewhere, runs = exchange.received(answer), []
+    # Buckets hold ascending ranges of keys, so their answers are in order once sorted by their first key.
+    parts = sorted(((exchange.unpack(k), exchange.unpack_notes(n)) for k, n in zip(answer["keys"].to_pylist(), answer["notes"].to_pylist(), strict=True)), key=lambda p: int(p[0][0]))
+    known, first = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    out = []
     for rows, words in _runs(table):
         start, window = windows(words, WINDOW)
-        runs.append((rows, words, start, window, rows.column("id").to_numpy()[words.text_of_word()[start]]))
-    keys, ids = _joined([r[3] for r in runs], np.uint64), _joined([r[4] for r in runs], np.int64)
-    late = exchange.among(keys, elsewhere)
-    twice = exchange.in_two_parts(keys)
-    late[twice] |= ids[twice] > exchange.least(keys[twice], ids[twice])
-    out, done = [], 0
-    for rows, words, start, _, _ in runs:
-        begins = start[late[done : done + len(start)]]
-        done += len(start)
-        change = np.zeros(len(words.hash) + 1, np.int64)
-        change[begins] += 1
-        np.subtract.at(change, begins + WINDOW, 1)
-        removed = np.cumsum(change)[:-1] > 0
-        per_text = np.add.reduceat(np.append(removed, False).astype(np.int64), words.first[:-1]) * (words.counts > 0)
-        text = rows.column("text")
-        if removed.any():
-            # A removed word goes with the space up to the next word or the end of its text.
-            limit = np.append(words.start[1:], len(words.data))
-            limit = np.minimum(limit, np.repeat(words.text_start[1:], words.counts))
-            step = np.zeros(len(words.data) + 1, np.int64)
-            np.add.at(step, words.start[removed], 1)
-            np.subtract.at(step, limit[removed], 1)
-            stays = np.cumsum(step)[:-1] == 0
-            ends = np.append(0, np.cumsum(stays))[words.text_start].astype(np.int64)
-            cut = pa.Array.from_buffers(pa.large_string(), len(text), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(words.data[stays].tobytes())])
-            text = pc.if_else(text.is_null(), pa.scalar(None, pa.string()), cut.cast(pa.string()))
-        out.append(pa.table([exchange.other_columns(rows), text.cast(pa.string()), pa.array(words.counts, pa.int64()), pa.array(per_text, pa.int64())], names=names))
+        start, window = start[found := exchange.among(window, known)], window[found]
+        start = start[_owners(rows, words, start) > first[np.searchsorted(known, window)]] if len(known) else start
+        change = np.zeros(len(words.hash) + 1, np.int32)
+        change[start] += 1
+        np.subtract.at(change, start + WINDOW, 1)
+        removed = np.cumsum(change, dtype=np.int32)[:-1] > 0
+        per_text = np.diff(np.append(0, np.cumsum(removed))[words.first])
+        out.append(pa.table([exchange.other_columns(rows), without_words(rows.column("text"), words, removed), pa.array(words.counts, pa.int64()), pa.array(per_text, pa.int64())], names=names))
     return pa.concat_tables(out)
 
 
@@ -126,7 +126,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     anchors = dealt.groupBy("part").applyInArrow(lambda t: _send_anchors(t, buckets), exchange.BLOCKS)
     shared = anchors.groupBy("bucket").applyInArrow(lambda t: exchange.answers(t, exchange.in_two_parts), exchange.ANSWERS)
     passages = dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(lambda t, a: _send_passages(t, a, buckets), exchange.BLOCKS)
-    late = passages.groupBy("bucket").applyInArrow(lambda t: exchange.answers(t, lambda k, ids: ids > exchange.least(k, ids)), exchange.ANSWERS)
+    late = passages.groupBy("bucket").applyInArrow(_name_first, f"{exchange.ANSWERS}, notes binary")
     return dealt.groupBy("part").cogroup(late.groupBy("part")).applyInArrow(_cut, f"row {row}, kept_text string, n_words long, n_removed long")
 
 

@@ -25,7 +25,7 @@ NOT_LETTERS = bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 #: Text that is counted at once.
 COUNT_BYTES = 8 << 20
 #: Stored counts of a language that one task compares, and cells of its table at a time.
-BLOCK_ROWS, TABLE_CELLS = 1 << 20, 1 << 22
+BLOCK_ROWS, TABLE_CELLS = 1 << 16, 1 << 22
 #: Added to every count, and the scale of shares.
 PRIOR, SCALE = 5, 1_000_000_000
 

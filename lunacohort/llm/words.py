@@ -23,7 +23,7 @@ NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0
 #: Texts are handled in runs of about this many bytes, to bound a task's memory.
 SLICE_BYTES = 2 << 20
 #: Bytes that are hashed at once.
-STRETCH_BYTES = 1 << 21
+STRETCH_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
