@@ -21,7 +21,7 @@ def has_text(c) -> Column:
 
 def parses_as_int(c) -> Column:
     """True when the text is an optionally signed run of decimal digits."""
-    return F.coalesce(_col(c).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
 
 
 def read_int(c, type_name: str = "int") -> Column:
@@ -37,7 +37,7 @@ def unquote_csv_field(c) -> Column:
     each doubled quote inside becomes one; other text is kept as it is.
     """
     c = _col(c)
-    quoted = c.rlike(r'^".*"$') & (F.length(c) >= 2)
+    quoted = c.rlike(r'(?s)^".*"\z') & (F.length(c) >= 2)
     inner = F.substring(c, F.lit(2), F.length(c) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 
@@ -50,8 +50,8 @@ def split_every_comma(c) -> Column:
     """
     c = _col(c)
     tokens = F.split(c, ",", -1)
-    trimmed = F.split(F.regexp_replace(c, ",+$", ""), ",", -1)
-    only_commas = c.rlike("^,+$")
+    trimmed = F.split(F.regexp_replace(c, r",+\z", ""), ",", -1)
+    only_commas = c.rlike(r"^,+\z")
     return F.when(only_commas, F.array().cast("array<string>")).when(
         F.length(c) == 0, tokens).otherwise(trimmed)
 

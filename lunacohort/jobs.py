@@ -2,11 +2,9 @@
 
     python -m lunacohort.jobs share_event --data /path/to/tables --out /path/to/results
 
-Tables are written as Parquet folders and reports as one text file, each
-run in a new ``run-<time>-<id>`` folder under ``--out``; the newest run is
-the current result, so a run replaces the last one without deleting it. ``--report`` writes
-the text report of a share, weekday share or interval job instead of its
-table.
+Tables are written as Parquet folders and reports as one text file, at ``--out``. A run replaces the
+last result once its own is complete. ``--report`` writes the text report of a share, weekday share
+or interval job instead of its table.
 """
 
 from __future__ import annotations
@@ -20,9 +18,11 @@ from lunacohort.plans import (
     approx,
     breakdowns,
     calendar,
+    history,
     ingest,
     intervals,
     matrix,
+    near_repeat,
     profiling,
     reports,
     series,
@@ -54,19 +54,15 @@ def _public_jobs(*modules) -> dict[str, Job]:
     return jobs
 
 
-JOBS: dict[str, Job] = _public_jobs(approx, breakdowns, calendar, ingest, inputs, intervals,
-                                    matrix, profiling, reports, series, shares, stats, subsets,
+JOBS: dict[str, Job] = _public_jobs(approx, breakdowns, calendar, history, ingest, inputs, intervals,
+                                    matrix, near_repeat, profiling, reports, series, shares, stats, subsets,
                                     weekdays)
 TEXT_JOBS = {"share_report_text", "weekday_share_report_text", "interval_report_text",
              "results_csv_export"}
 
 
 def run(spark: SparkSession, job: str, data_dir: str, out: str, report: bool = False) -> str:
-    """Compute ``job`` over the tables in ``data_dir`` and write it as a new run under ``out``.
-
-    Returns the run folder; the newest run folder under ``out`` is the
-    current result and earlier runs are left in place.
-    """
+    """Compute ``job`` over the tables in ``data_dir`` and publish the result at ``out``; returns ``out``."""
     if report and job in reports.SHARE_TITLES:
         return write_report(reports.share_report_for(spark, data_dir, job), out)
     if report and job in reports.WEEKDAY_TITLES:
@@ -82,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data", required=True, help="folder with <table>.parquet inputs")
-    parser.add_argument("--out", required=True, help="output folder; each run adds a run folder")
+    parser.add_argument("--out", required=True, help="folder that the result is put at")
     parser.add_argument("--report", action="store_true", help="write the text report")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)

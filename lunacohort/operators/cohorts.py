@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lunacohort.functions import has_text, lenient_date, weekday_name
-from lunacohort.operators.broadcast import broadcast_if_small
 from lunacohort.operators.events import date_flags, event_dates
 from lunacohort.operators.locations import location_flags
 
@@ -47,17 +46,16 @@ def incident_facts(reports: DataFrame, *extra: str) -> DataFrame:
         "category", "has_category", "location_description", *keep)
 
 
-def with_event_flags(facts: DataFrame, calendar: DataFrame, before: int = 1, after: int = 1,
-                     day_col: str = "on_event_day", window_col: str = "near_event") -> DataFrame:
-    """Add ``day_col`` (date is a full-moon date) and ``window_col`` (within the window).
+def with_date_flags(facts: DataFrame, events: DataFrame, before: int = 1, after: int = 1,
+                    day_col: str = "on_event_day", window_col: str = "near_event") -> DataFrame:
+    """Add ``day_col`` (date is one of ``events``) and ``window_col`` (within the window).
 
-    Both are false for undated incidents. The date dimension has at most
-    ``before + after + 1`` rows per calendar row, which bounds its size.
+    Both are false for undated incidents. The dates are few, which Spark sees from the calendar's
+    size, so it sends them to the incidents and not the other way round.
     """
-    dim = (date_flags(event_dates(calendar, distinct=False), before, after)
-           .withColumnRenamed("on_event_day", "_on_day")
-           .withColumnRenamed("in_window", "_in_window"))
-    flags = broadcast_if_small(dim, calendar, before + after + 1)
+    flags = (date_flags(events, before, after)
+             .withColumnRenamed("on_event_day", "_on_day")
+             .withColumnRenamed("in_window", "_in_window"))
     joined = facts.join(flags, facts["incident_date"] == flags["flag_date"], "left")
     return (joined
             .withColumn(day_col, F.coalesce(F.col("_on_day"), F.lit(False)))
@@ -65,9 +63,15 @@ def with_event_flags(facts: DataFrame, calendar: DataFrame, before: int = 1, aft
             .drop("flag_date", "_on_day", "_in_window"))
 
 
+def with_event_flags(facts: DataFrame, calendar: DataFrame, before: int = 1, after: int = 1,
+                     day_col: str = "on_event_day", window_col: str = "near_event") -> DataFrame:
+    """``with_date_flags`` for the full moons of a phase calendar."""
+    return with_date_flags(facts, event_dates(calendar, distinct=False), before, after, day_col, window_col)
+
+
 def with_location_flags(facts: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``is_indoor`` and ``is_outdoor``: exact, case-sensitive label match."""
-    flags = broadcast_if_small(location_flags(classes), classes)
+    flags = location_flags(classes)
     joined = facts.join(flags, facts["location_description"] == flags["location"], "left")
     return joined.select(
         *[facts[c] for c in facts.columns],

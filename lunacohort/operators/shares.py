@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def category_share(incidents: DataFrame) -> DataFrame:
-    """``(category, n, pct, position)`` over incidents with a category.
+def category_share(incidents: DataFrame, *by: str) -> DataFrame:
+    """``(category, n, pct, position)`` over incidents with a category, for each value of ``by``.
 
     ``pct`` is the category's percentage of all counted incidents and
     ``position`` ranks by ascending count, ties by category. The windows run
     on the aggregated counts, one row per category.
     """
     counts = (incidents.where("has_category")
-              .groupBy("category").agg(F.count(F.lit(1)).alias("n")))
-    everything = Window.partitionBy()
+              .groupBy(*by, "category").agg(F.count(F.lit(1)).alias("n")))
+    group = Window.partitionBy(*by)
     return (counts
-            .withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(everything))
+            .withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(group))
             .withColumn("position", F.row_number().over(
-                Window.orderBy(F.col("n").asc(), F.col("category").asc())).cast("int"))
-            .select("category", "n", "pct", "position"))
+                group.orderBy(F.col("n").asc(), F.col("category").asc())).cast("int"))
+            .select(*by, "category", "n", "pct", "position"))
 
 
 def weekday_share(incidents: DataFrame) -> DataFrame:

@@ -135,19 +135,32 @@ def test_delivered_files_read_back_as_lines(spark, odd):
     assert got == sorted((r["file_name"], r["line_no"], r["line"]) for r in lines)
 
 
-def test_append_delivered_adds_versions_and_quarantines(spark, odd):
+def test_large_and_oddly_named_files(spark):
+    """Lines keep their numbers when tasks share a file, and any name counts."""
+    import random
     import tempfile
-    from lunacohort.operators.current import latest_version
-    folder = tempfile.mkdtemp(prefix="run-")
-    table, quarantine = os.path.join(folder, "incidents"), os.path.join(folder, "rejects")
-    lines = read_table(spark, odd, "crime_report_lines")
-    ingest.append_delivered(lines, table, quarantine)
-    ingest.append_delivered(lines, table, quarantine)
-    accepted = ingest.ingest_incident_csv(spark, odd)
-    assert spark.read.parquet(table).count() == 2 * accepted.count()
-    assert spark.read.parquet(quarantine).count() == 2 * ingest.reject_incident_lines(spark, odd).count()
-    once = latest_version(accepted.drop("file_name", "line_no")).count()
-    assert latest_version(spark.read.parquet(table)).count() == once
+    from lunacohort.sources.delivered_files import read_delivered_lines
+    pick, folder, expected = random.Random(1), tempfile.mkdtemp(prefix="run-files-"), []
+    for name, n in (("big file+100%.txt", 4000), ("no_ending", 3), ("empty.csv", 0), ("a=b.csv", 1)):
+        lines = [pick.choice(["", "\r", "x,y\r", "word " * pick.randrange(30)]) for _ in range(n)]
+        lines[-1:] = ["last"] * bool(n)
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines))
+        expected += [(name, i, line) for i, line in enumerate(lines, 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = read_delivered_lines(spark, folder)
+        assert sorted(map(tuple, lines.collect())) == sorted(expected)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_tokens_before_extra_carriage_returns(spark):
+    from lunacohort.sources.incident_lines import split_lines
+    lines = {"a,,\r\r": ["a", "", "\r"], "a,,\r": ["a"], ",,\r": [], ",\n": ["", "\n"], "": [""]}
+    frame = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r["line"]: r["tokens"] for r in split_lines(frame).collect()} == lines
 
 
 def test_quotes_inside_plain_fields_and_odd_numbers(spark):

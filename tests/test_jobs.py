@@ -5,31 +5,53 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from lunacohort.jobs import JOBS, run
 from lunacohort.plans import ingest
-from lunacohort.sources.sinks import latest_run
+from lunacohort.sources.sinks import publish, restore, write_table
 from lunacohort.sources.tables import read_table
 
 
-def test_report_written_as_one_ordered_file(spark, sf0001):
+def test_report_written_as_one_ordered_file(spark, sf0001, odd):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "share_event")
-    first = run(spark, "share_event", sf0001, out, report=True)
-    second = run(spark, "share_event", sf0001, out, report=True)
-    assert latest_run(spark, out) == second != first
-    parts = [p for p in os.listdir(second) if p.startswith("part-")]
-    assert len(parts) == 1
-    with open(os.path.join(second, parts[0]), encoding="utf-8") as fh:
+    run(spark, "share_event", odd, out, report=True)
+    assert run(spark, "share_event", sf0001, out, report=True) == out
+    part, = [p for p in os.listdir(out) if p.startswith("part-")]
+    with open(os.path.join(out, part), encoding="utf-8") as fh:
         text = fh.read().splitlines()
     expected = [r.line for r in JOBS["share_report_text"](spark, sf0001).orderBy("line_no").collect()]
     assert text == expected
 
 
-def test_table_written_as_new_run(spark, sf0001):
+def test_table_replaces_the_last_one(spark, sf0001, odd):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "current")
+    run(spark, "latest_incident_version", odd, out)
     run(spark, "latest_incident_version", sf0001, out)
-    run(spark, "latest_incident_version", sf0001, out)
-    written = spark.read.parquet(latest_run(spark, out))
-    assert written.count() == JOBS["latest_incident_version"](spark, sf0001).count()
+    assert spark.read.parquet(out).count() == JOBS["latest_incident_version"](spark, sf0001).count()
+
+
+def test_failed_and_stopped_runs_keep_the_last_result(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    out = os.path.join(folder, "result")
+    write_table(spark.range(3), out)
+
+    def fail(path):
+        spark.range(5).write.parquet(path)
+        raise RuntimeError("made to fail")
+
+    with pytest.raises(RuntimeError):
+        publish(spark, fail, out)
+    assert spark.read.parquet(out).count() == 3
+    write_table(spark.range(4), out)
+    # As if a run had stopped between taking the last result away and placing its own.
+    os.makedirs(os.path.join(folder, "_replaced", "result"), exist_ok=True)
+    os.rename(out, os.path.join(folder, "_replaced", "result", "99990101T000000000000"))
+    assert restore(spark, out) and spark.read.parquet(out).count() == 4
+    os.mkdir(os.path.join(folder, "other"))
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), os.path.join(folder, "other"))
+    assert not restore(spark, os.path.join(folder, "never"))
 
 
 def test_merge_is_idempotent(spark, odd):
@@ -58,12 +80,9 @@ def test_interval_matrix_equals_single_presets(spark, odd):
             assert a == b, (cohort, cls)
 
 
-def test_shuffled_join_fallback_gives_same_result(spark, odd, monkeypatch):
-    from lunacohort.operators import broadcast
+def test_shuffled_join_fallback_gives_same_result(spark, odd):
     from lunacohort.plans import shares
     expected = sorted(map(tuple, shares.share_event_indoor(spark, odd).collect()))
-    monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(broadcast.broadcast_if_small, "__defaults__", (None, 1, 0))
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
