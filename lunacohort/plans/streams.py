@@ -22,28 +22,28 @@ from lunacohort.streaming.common import stream_table
 def stream_ingest_incident_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted incident rows of every delivered line file, ingested as a stream."""
     root = fresh_path(spark, "stream-ingest")
-    ingest_files.stream_incident_files(spark, data_dir, root)
+    ingest_files.run_ingest(stream_table(spark, data_dir, "crime_report_lines"), root)
     return ingest_files.accepted_rows(spark, root)
 
 
 def stream_latest_incident_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-incident table kept by the report-version stream."""
     root = fresh_path(spark, "stream-current")
-    current_table.stream_reports(spark, data_dir, root)
+    current_table.run_current_table(stream_table(spark, data_dir, "crime_reports"), root)
     return current_table.current_table(spark, root)
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-category counts of current incidents kept by the report-version stream."""
     root = fresh_path(spark, "stream-categories")
-    current_table.stream_reports(spark, data_dir, root)
+    current_table.run_current_table(stream_table(spark, data_dir, "crime_reports"), root)
     return current_table.category_counts(spark, root)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-category counts of current incidents kept by the report-version stream."""
     root = fresh_path(spark, "stream-daily")
-    current_table.stream_reports(spark, data_dir, root)
+    current_table.run_current_table(stream_table(spark, data_dir, "crime_reports"), root)
     return current_table.daily_counts(spark, root)
 
 
@@ -56,7 +56,7 @@ def stream_event_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-alerts")
     alerts.prepare(spark, root, window_dates(full_moon_dates(spark, data_dir)),
                    interval_non_event(spark, data_dir))
-    alerts.run_alerts(spark, stream_table(spark, data_dir, "crime_reports"), root)
+    alerts.run_alerts(stream_table(spark, data_dir, "crime_reports"), root)
     return alerts.latest_alerts(spark, root)
 
 

@@ -1,8 +1,6 @@
 """Structured Streaming jobs: continuous ingest and an incrementally kept current table.
 
-Each job reads delivered files as a file stream and handles every
-micro-batch in ``foreachBatch`` with DataFrame operations. Outputs are
-written per batch to ``.../batch_id=<n>`` folders with overwrite, so a batch
-replayed after a failure replaces its own output and nothing is lost or
-doubled; the checkpoint records which batches are done.
+Each job reads delivered files as a file stream. Every micro-batch writes its output once, to a
+``.../batch_id=<n>`` folder; a batch that is repeated after a stop finds it there, so nothing is lost
+or doubled. The checkpoint records which batches are done and holds what Spark remembers between them.
 """

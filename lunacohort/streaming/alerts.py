@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunacohort.functions import has_text, weekday_name
+from lunacohort.functions import weekday_name
 from lunacohort.sources.sinks import write_once
-from lunacohort.streaming.common import batch_path, run_available
-from lunacohort.streaming.current_table import CurrentTableBatches, stored_deltas
+from lunacohort.streaming.common import batch_path
+from lunacohort.streaming.current_table import CurrentTableBatches, count_changes, run_current_table
 
 
 class AlertBatches(CurrentTableBatches):
@@ -31,18 +31,16 @@ class AlertBatches(CurrentTableBatches):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
         spark = batch.sparkSession
-        touched = (spark.read.parquet(self.deltas).where(F.col("batch_id") == batch_id)
-                   .select("incident_date", "category").distinct())
-        deltas = stored_deltas(spark, self.deltas, self.delta_snapshots, batch_id + 1)
+        changes = count_changes(spark, self.root).where(F.col("batch_id") <= batch_id)
+        touched = changes.where(F.col("batch_id") == batch_id).select("incident_date", "category").distinct()
         windows = spark.read.parquet(f"{self.root}/window_dates")
         baseline = spark.read.parquet(f"{self.root}/baseline")
-        keys = touched.join(F.broadcast(windows), touched["incident_date"] == windows["window_date"],
+        keys = touched.join(windows, touched["incident_date"] == windows["window_date"],
                             "left_semi")
-        counts = (deltas.join(keys, ["incident_date", "category"], "left_semi")
-                  .where(has_text("category"))
+        counts = (changes.join(keys, ["incident_date", "category"], "left_semi")
                   .groupBy("incident_date", "category").agg(F.sum("delta").alias("n")))
         write_once(counts.withColumn("weekday", weekday_name("incident_date"))
-                   .join(F.broadcast(baseline), ["weekday", "category"])
+                   .join(baseline, ["weekday", "category"])
                    .where(F.col("n") > F.col("baseline_high"))
                    .select("incident_date", "weekday", "category", F.col("n").cast("bigint"),
                            "baseline_high"), batch_path(self.alerts, batch_id))
@@ -56,9 +54,8 @@ def prepare(spark: SparkSession, root: str, window_dates: DataFrame, baseline: D
                f"{root}/baseline")
 
 
-def run_alerts(spark: SparkSession, source: DataFrame, root: str):
-    writer = source.writeStream.foreachBatch(AlertBatches(root))
-    return run_available(writer, f"{root}/checkpoint")
+def run_alerts(source: DataFrame, root: str):
+    return run_current_table(source, root, AlertBatches(root))
 
 
 def latest_alerts(spark: SparkSession, root: str) -> DataFrame:

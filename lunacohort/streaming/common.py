@@ -4,42 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lunacohort.sources.tables import SCHEMAS
+from lunacohort.sources.tables import SCHEMAS, table_path
 
 
-def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of table ``name`` under ``folder``.
+def stream_folder(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of all Parquet files at ``path``, whatever they are called, and of those that come later.
 
-    The table may be a folder ``<name>.parquet`` of files with any names, or
-    files ``<name>*.parquet`` beside those of other tables. A folder with
-    neither is a landing folder of its own: all its files are read. New files
-    are picked up as they land; ``max_files_per_trigger`` bounds the files per
-    micro-batch.
+    ``schema`` names the delivered table that the files are like; ``max_files_per_trigger`` bounds the
+    files of a micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[schema])
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    own = f"{folder.rstrip('/')}/{name}.parquet"
-    if any(status.isDirectory() for status in matching(spark, own)):
-        return reader.parquet(own)
-    if matching(spark, f"{folder}/{name}*.parquet"):
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
-    return reader.parquet(folder)
-
-
-def matching(spark: SparkSession, pattern: str) -> list:
-    """File statuses of the paths that match a glob pattern."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return list(fs.globStatus(jpath) or [])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A delivered table as a stream: the files of its folder or, as Spark streams folders only, the one file of that name."""
+    path = table_path(data_dir, name)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
+        return stream_folder(spark, path, name)
+    return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", jpath.getName()).parquet(data_dir)
 
 
 def batch_path(root: str, batch_id: int) -> str:

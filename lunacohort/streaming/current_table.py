@@ -1,14 +1,9 @@
-"""The current-incident table kept up to date as report versions stream in.
-
-Every micro-batch keeps, per incident, its newest version in the batch and
-compares it with the newest version stored so far. Newer versions are
-appended to a version log; for each one, count deltas are logged too: +1
-for the new version's (category, date) and -1 for the version it replaces.
-The current table is the newest logged version per incident (read from the
-latest compacted snapshot plus the batches since), and category or daily
-counts are sums of the deltas, so an incident moves when a later
-version changes its category or date. Versions arriving out of order never
-replace a later one.
+"""The current-incident table and its counts, kept up to date as report versions stream in.
+
+Spark's streaming state holds the newest version of each incident, so the work of a batch follows the
+size of the batch. Each batch appends the versions that became current to one log and the changes in
+counts to another: +1 for the new version's category and date, -1 for those of the version that it
+replaces. Versions arriving out of order never replace a later one.
 """
 
 from __future__ import annotations
@@ -19,145 +14,71 @@ from pyspark.sql import functions as F
 from lunacohort.functions import has_text, lenient_date
 from lunacohort.operators.current import latest_version
 from lunacohort.sources.sinks import write_once
-from lunacohort.sources.tables import CRIME_REPORT_COLUMNS
-from lunacohort.streaming.common import (
-    batch_path,
-    matching,
-    path_exists,
-    run_available,
-    stream_table,
-)
+from lunacohort.sources.tables import CRIME_REPORT_COLUMNS, CRIME_REPORTS_SCHEMA
+from lunacohort.streaming.common import batch_path, run_available
+
 
+def keep_newest(reports: DataFrame) -> DataFrame:
+    """One row per incident of the stream: its ``newest`` version, and when which version ``came``.
 
-# Micro-batches between compacted snapshots of the version log.
-COMPACT_EVERY = 20
+    ``came`` has an entry for each version and batch that brought it, with what the counts need.
+    All rows of a batch carry the batch's own time, also when it is repeated after a stop.
+    """
+    version = F.struct("updated_on", *(c for c in CRIME_REPORT_COLUMNS if c != "updated_on"))
+    counted = F.struct("updated_on", F.col("primary_type").alias("category"), lenient_date("date_text").alias("incident_date"), "batch_time")
+    return (reports.withColumn("batch_time", F.current_timestamp()).groupBy("incident_id")
+            .agg(F.max(version).alias("newest"), F.collect_set(counted).alias("came")))
 
 
 class CurrentTableBatches:
-    """``foreachBatch`` handler that maintains the version and delta logs under ``root``."""
+    """``foreachBatch`` handler for updates of ``keep_newest`` that writes both logs under ``root``."""
 
-    def __init__(self, root: str, compact_every: int = COMPACT_EVERY):
+    def __init__(self, root: str):
         self.versions = f"{root}/versions"
         self.deltas = f"{root}/deltas"
-        self.snapshots = f"{root}/snapshots"
-        self.delta_snapshots = f"{root}/delta_snapshots"
-        self.compact_every = compact_every
-
-    def stored_versions(self, spark: SparkSession, before_batch: int) -> DataFrame | None:
-        return stored_versions(spark, self.versions, self.snapshots, before_batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = latest_version(batch.select(*CRIME_REPORT_COLUMNS))
-        stored = self.stored_versions(spark, batch_id)
-        if stored is None:
-            stored = spark.createDataFrame([], newest.schema)
-        prior = latest_version(stored.join(newest.select("incident_id"), "incident_id",
-                                           "left_semi"))
-        old = prior.select("incident_id", F.col("updated_on").alias("old_updated_on"),
-                           F.col("primary_type").alias("old_category"),
-                           F.col("date_text").alias("old_date_text"))
-        joined = newest.join(old, "incident_id", "left")
-        newer = joined.where(F.col("old_updated_on").isNull()
-                             | (F.col("updated_on") > F.col("old_updated_on"))).persist()
+        now = F.array_max(F.transform("came", lambda v: v["batch_time"]))
+        changed = (batch.withColumn("now", now).withColumn("new", F.array_max("came"))
+                   .withColumn("old", F.array_max(F.filter("came", lambda v: v["batch_time"] < F.col("now"))))
+                   .where(F.col("old").isNull() | (F.col("new.updated_on") > F.col("old.updated_on"))).persist())
         try:
-            write_once(newer.select(*CRIME_REPORT_COLUMNS), batch_path(self.versions, batch_id))
-            added = newer.select(F.col("primary_type").alias("category"),
-                                 lenient_date("date_text").alias("incident_date"),
-                                 F.lit(1).alias("delta"))
-            removed = newer.where(F.col("old_updated_on").isNotNull()).select(
-                F.col("old_category").alias("category"),
-                lenient_date("old_date_text").alias("incident_date"), F.lit(-1).alias("delta"))
-            write_once(added.unionByName(removed)
-                       .groupBy("category", "incident_date").agg(F.sum("delta").alias("delta"))
-                       .where(F.col("delta") != 0), batch_path(self.deltas, batch_id))
+            write_once(changed.select(*(F.col(f"newest.{c}") for c in CRIME_REPORT_COLUMNS)), batch_path(self.versions, batch_id))
+            steps = F.array(F.struct(F.col("new").alias("version"), F.lit(1).alias("delta")),
+                            F.struct(F.col("old").alias("version"), F.lit(-1).alias("delta")))
+            write_once(changed.select(F.inline(steps)).where("version is not null")
+                       .groupBy("version.category", "version.incident_date").agg(F.sum("delta").alias("delta"))
+                       .where("delta != 0"), batch_path(self.deltas, batch_id))
         finally:
-            newer.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            snapshot = latest_version(self.stored_versions(spark, batch_id + 1))
-            write_once(snapshot, f"{self.snapshots}/upto={batch_id}")
-            totals = (stored_deltas(spark, self.deltas, self.delta_snapshots, batch_id + 1)
-                      .groupBy("category", "incident_date").agg(F.sum("delta").alias("delta"))
-                      .where(F.col("delta") != 0))
-            write_once(totals, f"{self.delta_snapshots}/upto={batch_id}")
-
-
-def _latest_snapshot(spark: SparkSession, snapshots: str, before_batch: int) -> int | None:
-    if not path_exists(spark, snapshots):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snapshots)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-            if st.getPath().getName().startswith("upto=")]
-    done = [b for b in done if b < before_batch]
-    return max(done) if done else None
-
-
-def stored_versions(spark: SparkSession, versions: str, snapshots: str,
-                    before_batch: int | None = None) -> DataFrame | None:
-    """Versions logged before ``before_batch``: the newest snapshot plus later batches.
-
-    Snapshots hold the newest version per incident up to a batch; reading
-    one instead of every earlier batch keeps each lookup to one compacted
-    table and the batches since.
-    """
-    # A stop during the first write leaves a staging folder but no batch.
-    if not matching(spark, f"{versions}/batch_id=*"):
-        return None
-    limit = before_batch if before_batch is not None else 2 ** 62
-    upto = _latest_snapshot(spark, snapshots, limit)
-    log = spark.read.parquet(versions).where(F.col("batch_id") < limit)
-    if upto is None:
-        return log.drop("batch_id")
-    recent = log.where(F.col("batch_id") > upto).drop("batch_id")
-    return spark.read.parquet(f"{snapshots}/upto={upto}").unionByName(recent)
-
-
-def stored_deltas(spark: SparkSession, deltas: str, snapshots: str,
-                  before_batch: int | None = None) -> DataFrame:
-    """Count deltas logged before ``before_batch``: the newest summed snapshot plus later batches."""
-    limit = before_batch if before_batch is not None else 2 ** 62
-    upto = _latest_snapshot(spark, snapshots, limit)
-    log = spark.read.parquet(deltas).where(F.col("batch_id") < limit)
-    if upto is None:
-        return log.drop("batch_id")
-    recent = log.where(F.col("batch_id") > upto).drop("batch_id")
-    return spark.read.parquet(f"{snapshots}/upto={upto}").unionByName(recent)
-
-
-def run_current_table(spark: SparkSession, source: DataFrame, root: str):
-    """Run the stream over everything available; rerunning resumes where it stopped."""
-    writer = source.writeStream.foreachBatch(CurrentTableBatches(root))
+            changed.unpersist()
+
+
+def run_current_table(source: DataFrame, root: str, handler: CurrentTableBatches | None = None):
+    """Take in all report versions that ``source`` has now; a rerun goes on from where the last one stopped."""
+    writer = keep_newest(source).writeStream.outputMode("update").foreachBatch(handler or CurrentTableBatches(root))
     return run_available(writer, f"{root}/checkpoint")
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of every incident seen by the stream."""
-    return latest_version(stored_versions(spark, f"{root}/versions", f"{root}/snapshots"))
+    return latest_version(spark.read.schema(CRIME_REPORTS_SCHEMA).parquet(f"{root}/versions").select(*CRIME_REPORT_COLUMNS))
 
 
-def _deltas(spark: SparkSession, root: str) -> DataFrame:
-    return (stored_deltas(spark, f"{root}/deltas", f"{root}/delta_snapshots")
+def count_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The log of changes in counts: few rows, as a batch has one for each category and date at most."""
+    return (spark.read.schema("category string, incident_date date, delta bigint, batch_id bigint").parquet(f"{root}/deltas")
             .where(has_text("category")))
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current incidents per category, from the summed deltas."""
-    return (_deltas(spark, root).groupBy("category").agg(F.sum("delta").cast("bigint").alias("n"))
+    """Current incidents per category."""
+    return (count_changes(spark, root).groupBy("category").agg(F.sum("delta").cast("bigint").alias("n"))
             .where(F.col("n") > 0))
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current dated incidents per date and category, from the summed deltas."""
-    return (_deltas(spark, root).where(F.col("incident_date").isNotNull())
+    """Current dated incidents per date and category."""
+    return (count_changes(spark, root).where(F.col("incident_date").isNotNull())
             .groupBy("incident_date", "category")
             .agg(F.sum("delta").cast("bigint").alias("n"))
             .where(F.col("n") > 0))
-
-
-def stream_reports(spark: SparkSession, folder: str, root: str,
-                   max_files_per_trigger: int | None = None):
-    """Stream the ``crime_reports`` files of ``folder`` into the logs under ``root``."""
-    source = stream_table(spark, folder, "crime_reports", max_files_per_trigger)
-    return run_current_table(spark, source, root)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lunacohort.sources.incident_lines import parse_csv_lines
 from lunacohort.sources.sinks import write_once
-from lunacohort.streaming.common import batch_path, run_available, stream_table
+from lunacohort.streaming.common import batch_path, run_available
 
 
 class IngestBatches:
@@ -35,12 +35,9 @@ class IngestBatches:
             parsed.unpersist()
 
 
-def stream_incident_files(spark: SparkSession, folder: str, root: str,
-                          max_files_per_trigger: int | None = None):
-    """Ingest the ``crime_report_lines`` files landed in ``folder`` so far."""
-    source = stream_table(spark, folder, "crime_report_lines", max_files_per_trigger)
-    return run_available(source.writeStream.foreachBatch(IngestBatches(root)),
-                         f"{root}/checkpoint")
+def run_ingest(source: DataFrame, root: str):
+    """Ingest the lines that ``source`` has now; a rerun goes on from where the last one stopped."""
+    return run_available(source.writeStream.foreachBatch(IngestBatches(root)), f"{root}/checkpoint")
 
 
 def accepted_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -8,12 +8,11 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from lunacohort.operators.current import latest_version
 from lunacohort.plans import ingest, profiling, series
 from lunacohort.sources.incident_lines import accepted_incidents
 from lunacohort.sources.tables import read_table, table_path
 from lunacohort.streaming import current_table, ingest_files
-from lunacohort.streaming.common import stream_table
+from lunacohort.streaming.common import stream_folder, stream_table
 
 
 def rows(df):
@@ -43,10 +42,10 @@ def test_current_table_survives_restart(spark, odd, reverse):
     paths = land(table_path(odd, "crime_reports"), "crime_reports", staged, 4, reverse)
     for p in paths[:2]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    current_table.stream_reports(spark, landing, root, max_files_per_trigger=1)
+    current_table.run_current_table(stream_folder(spark, landing, "crime_reports", 1), root)
     for p in paths[2:]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    current_table.stream_reports(spark, landing, root, max_files_per_trigger=1)
+    current_table.run_current_table(stream_folder(spark, landing, "crime_reports", 1), root)
     assert rows(current_table.current_table(spark, root)) == rows(
         profiling.latest_incident_version(spark, odd))
     assert rows(current_table.daily_counts(spark, root)) == rows(
@@ -58,27 +57,33 @@ def test_current_table_survives_restart(spark, odd, reverse):
     assert rows(current_table.category_counts(spark, root)) == rows(expected)
 
 
-@pytest.mark.parametrize("compact_every", [0, 1, 2])
-def test_replayed_batch_changes_nothing(spark, odd, compact_every):
-    root = tempfile.mkdtemp(prefix="run-stream-")
-    reports = read_table(spark, odd, "crime_reports")
-    handler = current_table.CurrentTableBatches(root, compact_every)
-    first, second, third = reports.randomSplit([0.4, 0.3, 0.3], seed=3)
-    handler(first, 0)
-    handler(second, 1)
-    handler(third, 2)
-    before = rows(current_table.category_counts(spark, root))
-    handler(third, 2)
-    assert rows(current_table.category_counts(spark, root)) == before
-    assert rows(current_table.current_table(spark, root)) == rows(latest_version(reports))
+def test_stop_inside_a_batch_changes_nothing(spark, odd, monkeypatch):
+    """A batch that stops behind its first write is repeated and gives the same table and counts."""
+    landing, root = tempfile.mkdtemp(prefix="run-landing-"), tempfile.mkdtemp(prefix="run-stream-")
+    land(table_path(odd, "crime_reports"), "part", landing, 3)
+    source = stream_folder(spark, landing, "crime_reports", 1)
+    write, written = current_table.write_once, []
+
+    def stop_once(df, path):
+        written.append(path)
+        if len(written) == 4:  # the counts of the second batch
+            raise RuntimeError("made to stop")
+        return write(df, path)
+
+    monkeypatch.setattr(current_table, "write_once", stop_once)
+    with pytest.raises(Exception, match="made to stop"):
+        current_table.run_current_table(source, root)
+    current_table.run_current_table(source, root)
+    assert rows(current_table.current_table(spark, root)) == rows(profiling.latest_incident_version(spark, odd))
+    assert rows(current_table.daily_counts(spark, root)) == rows(series.daily_category_counts(spark, odd))
 
 
 def test_ingest_stream_matches_batch_ingest(spark, odd):
     landing = tempfile.mkdtemp(prefix="run-landing-")
     root = tempfile.mkdtemp(prefix="run-stream-")
     land(table_path(odd, "crime_report_lines"), "crime_report_lines", landing, 3)
-    ingest_files.stream_incident_files(spark, landing, root, max_files_per_trigger=1)
-    ingest_files.stream_incident_files(spark, landing, root, max_files_per_trigger=1)
+    ingest_files.run_ingest(stream_folder(spark, landing, "crime_report_lines", 1), root)
+    ingest_files.run_ingest(stream_folder(spark, landing, "crime_report_lines", 1), root)
     assert rows(ingest_files.accepted_rows(spark, root)) == rows(
         ingest.ingest_incident_csv(spark, odd))
     lines = read_table(spark, odd, "crime_report_lines")
@@ -87,11 +92,6 @@ def test_ingest_stream_matches_batch_ingest(spark, odd):
     assert accepted_incidents(lines).count() == ingest_files.accepted_rows(spark, root).count()
 
 
-def test_stream_table_picks_only_its_files(spark, odd):
-    df = stream_table(spark, odd, "crime_reports")
-    assert df.isStreaming
-
-
 def test_alerts_exceed_baseline_inside_windows(spark, sf0001):
     from lunacohort.plans import calendar, intervals, streams
     alerts = streams.stream_event_window_alerts(spark, sf0001).toPandas()
@@ -111,15 +111,13 @@ def test_alerts_exceed_baseline_inside_windows(spark, sf0001):
     assert set(zip(alerts.incident_date, alerts.category)) == expected
 
 
-def test_table_folder_and_stop_before_the_first_batch(spark, odd):
-    """Files of any name are read, and a staging folder left by a stop is no batch."""
+def test_every_file_of_a_table_and_no_other(spark, odd):
+    """Files of any name are read, and a neighbour with a similar name is not."""
     source = tempfile.mkdtemp(prefix="run-table-")
-    parts = os.path.join(source, "crime_reports.parquet")
-    os.mkdir(parts)
-    land(table_path(odd, "crime_reports"), "part", parts, 3)
-    expected = rows(profiling.latest_incident_version(spark, odd))
-    for folder in (source, parts):
-        root = tempfile.mkdtemp(prefix="run-stream-")
-        os.makedirs(os.path.join(root, "versions", "_staging"))
-        current_table.stream_reports(spark, folder, root)
-        assert rows(current_table.current_table(spark, root)) == expected
+    for name, parts in (("crime_reports.parquet", 3), ("crime_reports_2019_backup.parquet", 1)):
+        os.mkdir(os.path.join(source, name))
+        land(table_path(odd, "crime_reports"), "x", os.path.join(source, name), parts)
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    current_table.run_current_table(stream_table(spark, source, "crime_reports"), root)
+    assert len(spark.read.parquet(f"{root}/versions").select("batch_id").distinct().collect()) == 1
+    assert rows(current_table.current_table(spark, root)) == rows(profiling.latest_incident_version(spark, odd))
