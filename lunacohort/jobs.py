@@ -4,7 +4,7 @@
 
 Tables are written as Parquet folders and reports as one text file, at ``--out``. A run replaces the
 last result once its own is complete. ``--report`` writes the text report of a share, weekday share
-or interval job instead of its table.
+or interval job instead of its table; ``all_study_reports`` writes all sixteen, each as ``<job>.txt``.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lunacohort.plans import (
     approx,
     breakdowns,
     calendar,
+    forecast,
     history,
     ingest,
     intervals,
@@ -33,7 +35,7 @@ from lunacohort.plans import (
 )
 from lunacohort.plans import inputs
 from lunacohort.session import build_session
-from lunacohort.sources.sinks import write_report, write_table
+from lunacohort.sources.sinks import write_report, write_reports, write_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,7 +56,7 @@ def _public_jobs(*modules) -> dict[str, Job]:
     return jobs
 
 
-JOBS: dict[str, Job] = _public_jobs(approx, breakdowns, calendar, history, ingest, inputs, intervals,
+JOBS: dict[str, Job] = _public_jobs(approx, breakdowns, calendar, forecast, history, ingest, inputs, intervals,
                                     matrix, near_repeat, profiling, reports, series, shares, stats, subsets,
                                     weekdays)
 TEXT_JOBS = {"share_report_text", "weekday_share_report_text", "interval_report_text",
@@ -69,6 +71,11 @@ def run(spark: SparkSession, job: str, data_dir: str, out: str, report: bool = F
         return write_report(reports.weekday_share_report_for(spark, data_dir, job), out)
     if report and job in reports.INTERVAL_TITLES:
         return write_report(reports.interval_report_for(spark, data_dir, job), out)
+    if job == "all_study_reports":
+        return write_reports(JOBS[job](spark, data_dir), out)
+    if job == "interval_matrix_report":
+        lines = JOBS[job](spark, data_dir)
+        return write_reports(lines.withColumn("report", F.concat_ws("_", "cohort", "location_class")), out)
     if job in TEXT_JOBS:
         return write_report(JOBS[job](spark, data_dir), out)
     return write_table(JOBS[job](spark, data_dir), out)

@@ -69,11 +69,14 @@ def _blocks(rows: Column, heading: Callable[[str, Column], list[str | Column]],
     return F.concat(*blocks)
 
 
-def share_report(shares: DataFrame, title: str,
-                 subtitle: str = "Crime Percentage By Type") -> DataFrame:
-    """Title, total, ``CATEGORY (n): p`` lines, two blank lines and a CSV section."""
+def share_report(shares: DataFrame, title: str | Column, subtitle: str = "Crime Percentage By Type",
+                 by: tuple[str, ...] = (), reports: DataFrame | None = None) -> DataFrame:
+    """Title, total, ``CATEGORY (n): p`` lines, two blank lines and a CSV section.
+
+    With ``by``, ``title`` may be a column of ``reports``, which lists all reports to print.
+    """
     pct = two_decimals("pct")
-    rows = shares.select("position", "n", F.format_string("%s (%d): %s", "category", "n", pct).alias("text"),
+    rows = shares.select(*by, "position", "n", F.format_string("%s (%d): %s", "category", "n", pct).alias("text"),
                          F.concat_ws(",", "category", F.col("n").cast("string"), pct).alias("csv"))
 
     def lines(r: Column) -> Column:
@@ -81,7 +84,7 @@ def share_report(shares: DataFrame, title: str,
         return F.concat(_lines(*_title(title), F.concat(F.lit("Total # crimes: "), total), *_subtitle(subtitle)),
                         _texts(r, "text"), _lines("", "", SHARE_CSV_HEADER), _texts(r, "csv"))
 
-    return _render(rows, [F.col("position")], lines)
+    return _render(rows, [F.col("position")], lines, by, reports)
 
 
 def weekday_share_report(shares: DataFrame, title: str, subtitle: str, before: tuple[str, ...] = ()) -> DataFrame:

@@ -36,15 +36,20 @@ def weekday_share(incidents: DataFrame) -> DataFrame:
              .groupBy("incident_date", "weekday",
                       F.when(F.col("has_category"), F.col("category")).alias("category"))
              .agg(F.count(F.lit(1)).alias("x")))
-    counts = (with_day_counts(daily, ["weekday"])
+    return weekday_share_from_daily(daily)
+
+
+def weekday_share_from_daily(daily: DataFrame, *by: str) -> DataFrame:
+    """``weekday_share`` for each value of ``by``, from counts ``x`` per date and category (null: without one)."""
+    counts = (with_day_counts(daily, [*by, "weekday"])
               .where(F.col("category").isNotNull())
-              .groupBy("weekday", "n_days", "category").agg(F.sum("x").alias("n")))
-    by_day = Window.partitionBy("weekday")
+              .groupBy(*by, "weekday", "n_days", "category").agg(F.sum("x").alias("n")))
+    by_day = Window.partitionBy(*by, "weekday")
     return (counts
             .withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(by_day))
             .withColumn("position", F.row_number().over(
                 by_day.orderBy(F.col("n").asc(), F.col("category").asc())).cast("int"))
-            .select("weekday", "n_days", "category", "n", "pct", "position"))
+            .select(*by, "weekday", "n_days", "category", "n", "pct", "position"))
 
 
 def with_day_counts(daily: DataFrame, by: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lunacohort.operators.intervals import intervals_from_daily
+from lunacohort.operators.shares import weekday_share_from_daily
 from lunacohort.plans.inputs import CURRENT_FACTS_SQL, facts
 
 FLAG_COLUMNS = ["on_event_day", "near_event", "is_indoor", "is_outdoor"]
@@ -48,6 +49,16 @@ def _class_labels() -> Column:
                     ("outdoor", F.col("is_outdoor"))], "location_class")
 
 
+def daily_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current incidents per date, category and flags, from which all study results can be made.
+
+    Undated incidents and those without a category are counted under null.
+    """
+    category = F.when(F.col("has_category"), F.col("category")).alias("category")
+    return (facts(spark, data_dir, locations=True)
+            .groupBy("incident_date", "weekday", category, *FLAG_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+
+
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts for every window, cohort, location class, weekday and category.
 
@@ -55,8 +66,12 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     known date) and ``pm1`` (event within one day, non-event otherwise,
     undated included). One scan of the incidents feeds all 18 cohorts.
     """
-    base = _flag_counts(spark, data_dir, "weekday", "category")
-    labelled = base.select(F.explode(_cohort_labels()).alias("wc"), _class_labels(),
+    return matrix_from_counts(_flag_counts(spark, data_dir, "weekday", "category"))
+
+
+def matrix_from_counts(counts: DataFrame) -> DataFrame:
+    """The cohort matrix from counts ``n`` per weekday, category and flags."""
+    labelled = counts.select(F.explode(_cohort_labels()).alias("wc"), _class_labels(),
                            "weekday", "category", "n")
     rows = (labelled
             .select("wc.window", "wc.cohort", F.explode("location_class").alias("location_class"),
@@ -72,7 +87,11 @@ def share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken within each ``(window, cohort, location_class)`` group, exactly as
     the single share jobs define them.
     """
-    counts = (cohort_matrix(spark, data_dir)
+    return shares_from_matrix(cohort_matrix(spark, data_dir))
+
+
+def shares_from_matrix(matrix: DataFrame) -> DataFrame:
+    counts = (matrix
               .groupBy("window", "cohort", "location_class", "category")
               .agg(F.sum("n").alias("n")))
     group = Window.partitionBy("window", "cohort", "location_class")
@@ -90,18 +109,29 @@ def interval_matrix(spark: SparkSession, data_dir: str, compat: bool = False) ->
     tables (event or non-event, any, indoor or outdoor location) come out of
     one set of aggregations, keyed by ``cohort`` and ``location_class``.
     """
-    df = facts(spark, data_dir, locations=True).where(
-        F.col("has_category") & F.col("incident_date").isNotNull())
-    base = df.groupBy("incident_date", "weekday", "category", *FLAG_COLUMNS).agg(
-        F.count(F.lit(1)).alias("x"))
+    return intervals_from_counts(daily_flag_counts(spark, data_dir), compat)
+
+
+def intervals_from_counts(counts: DataFrame, compat: bool = False) -> DataFrame:
+    """The interval matrix from ``daily_flag_counts``."""
+    base = counts.where("category is not null and incident_date is not null")
     cohort = F.when(F.col("on_event_day"), "event").otherwise("non_event")
     daily = (base.select(cohort.alias("cohort"), F.explode(_class_labels()).alias("location_class"),
-                         "incident_date", "weekday", "category", "x")
+                         "incident_date", "weekday", "category", "n")
              .groupBy("cohort", "location_class", "incident_date", "weekday", "category")
-             .agg(F.sum("x").alias("x")))
+             .agg(F.sum("n").alias("x")))
     return intervals_from_daily(daily, compat, by=("cohort", "location_class"))
 
 
+def weekday_shares_from_counts(counts: DataFrame) -> DataFrame:
+    """Weekday shares of all days, event days and other days, from ``daily_flag_counts``; keyed by ``cohort``."""
+    own = F.when(F.col("on_event_day"), "event").otherwise("non_event")
+    daily = (counts.where("incident_date is not null")
+             .select(F.explode(F.array(F.lit("all"), own)).alias("cohort"), "incident_date", "weekday", "category", "n")
+             .groupBy("cohort", "incident_date", "weekday", "category").agg(F.sum("n").alias("x")))
+    return weekday_share_from_daily(daily, "cohort")
+
+
 def _stack(totals: DataFrame, cells: list[tuple[str, str, str]], value: str) -> DataFrame:
     """Turn one row of named totals into one row per ``(cohort, class)`` cell."""
     return totals.select(F.inline(F.array(*[

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import decimal
 import os
+import tempfile
 
 import pytest
 
 from conftest import data_root, run_sql
 from lunacohort.functions import WEEKDAYS
+from lunacohort.jobs import run
 from lunacohort.operators.reports import interval_report
 from lunacohort.plans import intervals, reports, shares, weekdays
 
@@ -98,3 +100,28 @@ def test_half_up_rounding(spark):
     from lunacohort.functions import two_decimals
     got = [r[0] for r in df.select(two_decimals("x")).collect()]
     assert got == ["6.13", "0.01", "2.68"]
+
+
+def test_all_study_reports_written_as_files(spark, odd):
+    """Every report has its own file, equal to the report made alone, and two runs leave one set."""
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "reports")
+    for _ in range(2):
+        run(spark, "all_study_reports", odd, out)
+    names = [*reports.SHARE_TITLES, *reports.WEEKDAY_TITLES, *reports.INTERVAL_TITLES]
+    assert len(names) == 16
+    assert sorted(f for f in os.listdir(out) if not f.startswith((".", "_"))) == sorted(f"{n}.txt" for n in names)
+    single = {**dict.fromkeys(reports.SHARE_TITLES, reports.share_report_for),
+              **dict.fromkeys(reports.WEEKDAY_TITLES, reports.weekday_share_report_for),
+              **dict.fromkeys(reports.INTERVAL_TITLES, reports.interval_report_for)}
+    for name in names:
+        with open(os.path.join(out, f"{name}.txt"), encoding="utf-8") as fh:
+            text = fh.read().split("\n")[:-1]
+        assert text == [r["line"] for r in single[name](spark, odd, name).orderBy("line_no").collect()], name
+
+
+def test_interval_reports_written_as_files(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "intervals")
+    run(spark, "interval_matrix_report", sf0001, out)
+    assert len([f for f in os.listdir(out) if f.endswith(".txt")]) == 6
+    with open(os.path.join(out, "event_any.txt"), encoding="utf-8") as fh:
+        assert fh.read().split("\n")[:-1] == [r["line"] for r in reports.interval_report_text(spark, sf0001).orderBy("line_no").collect()]
