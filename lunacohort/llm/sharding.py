@@ -12,8 +12,8 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Bundles of small groups. A group with more than one part in so many of all bytes is scheduled by itself.
-UNITS = 4096
+#: Bundles of small groups, at least and for each shard. A group larger than a bundle is scheduled by itself.
+LEAST_UNITS, SHARD_UNITS = 4096, 512
 #: Rows of a shard that are numbered together, about.
 RUN_ROWS = 100_000
 
@@ -32,19 +32,21 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int) -> DataFr
     """Add `shard`, from 0: rows that agree in `group`, a long, stay together, and shards get nearly equal sums of `size`.
 
     A group that is larger than a shard's share makes its shard larger. Every row of an empty table,
-    or of one whose sizes are all 0, would go to shard 0. Null groups count as one group.
+    or of one whose sizes are all 0, would go to shard 0. Null groups count as one group, and repeated
+    rows as often as they come. A column `shard` that the rows had before is replaced.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.drop("shard")
+    bundles = max(LEAST_UNITS, SHARD_UNITS * shards)
     key = F.coalesce(F.col(group), F.lit(0))
     total = rows.agg(F.sum(size)).first()[0] or 0
     groups = rows.groupBy(key.alias("key")).agg(F.sum(size).alias("size"))
-    alone = F.col("size") * UNITS > total
-    units = (groups.groupBy(alone.alias("alone"), F.when(alone, F.col("key")).otherwise(F.pmod("key", F.lit(UNITS))).alias("unit"))
-             .agg(F.sum("size").alias("size")).collect())  # fewer than 2 * UNITS rows
+    alone = F.col("size") * bundles > total
+    units = (groups.groupBy(alone.alias("alone"), F.when(alone, F.col("key")).otherwise(F.pmod("key", F.lit(bundles))).alias("unit"))
+             .agg(F.sum("size").alias("size")).collect())  # fewer than 2 * bundles rows
     found = schedule({(u["alone"], u["unit"]): u["size"] for u in units}, shards)
     schema = "unit long, shard int"
     large, small = (F.broadcast(spark.createDataFrame([(k, s) for (a, k), s in found.items() if a is kind], schema)) for kind in (True, False))
-    out = rows.withColumns({"_key": key, "_bundle": F.pmod(key, F.lit(UNITS))})
+    out = rows.withColumns({"_key": key, "_bundle": F.pmod(key, F.lit(bundles))})
     out = out.join(large.toDF("_key", "_own"), "_key", "left").join(small.toDF("_bundle", "_shared"), "_bundle", "left")
     return out.select(*rows.columns, F.coalesce("_own", "_shared", F.lit(0)).alias("shard"))
 

@@ -45,8 +45,8 @@ def count_text(texts: pa.Array) -> dict[str, np.ndarray]:
     n, data, edges = len(texts), words.data, words.text_start
     out = {"n_words": words.counts}
     for name, members in _CLASSES.items():
-        total = np.append(0, np.cumsum(members[data], dtype=np.int64))
-        out[name] = total[edges[1:]] - total[edges[:-1]]
+        total = np.append(0, np.cumsum(members[data], dtype=np.int32))
+        out[name] = (total[edges[1:]] - total[edges[:-1]]).astype(np.int64)
     start, end = spans(data, edges, b"\n")
     filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
     start, end = start[filled], end[filled]

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from lunacohort.llm.words import WHITE_SPACE, expand, span_hashes, text_bytes
 
 #: Parts and their ids that a task remembers; beyond that it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 #: UTF-8 of the white space outside ASCII: no cut is made behind it.
 _WIDE_SPACE = np.array([int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 

@@ -30,7 +30,13 @@ def test_documents(spark, odd, sf001):
 
 def test_hot_group_and_odd_rows(spark):
     rows = [(i, 1 if i % 3 else None, 5) for i in range(300)] + [(1000 + i, i, 1) for i in range(300)]
-    frame = spark.createDataFrame([(*r, "x") for r in rows], "id long, g long, size long, slot string").drop("slot")
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "id long, g long, size long, shard string")
     out = sharding.assign_shards(frame, "g", "size", 4).collect()
     assert len(out) == len(rows) and len({r["shard"] for r in out if r["g"] == 1}) == 1 and len({r["shard"] for r in out if r["g"] is None}) == 1
     assert sharding.number_rows(sharding.assign_shards(frame.limit(0), "g", "size", 4), "shard", "id").count() == 0
+
+
+def test_many_shards_are_all_filled(spark):
+    frame = spark.range(60_000).selectExpr("id", "xxhash64(id) as g", "1 + id % 3 as size")
+    loads = [r[0] for r in sharding.assign_shards(frame, "g", "size", 1000).groupBy("shard").agg({"size": "sum"}).select("sum(size)").collect()]
+    assert len(loads) == 1000 and max(loads) <= 1.05 * min(loads)
