@@ -25,6 +25,7 @@ from lunacohort.plans import (
     intervals,
     matrix,
     near_repeat,
+    places,
     profiling,
     reports,
     series,
@@ -57,7 +58,7 @@ def _public_jobs(*modules) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = _public_jobs(approx, breakdowns, calendar, forecast, history, ingest, inputs, intervals,
-                                    matrix, near_repeat, profiling, reports, series, shares, stats, subsets,
+                                    matrix, near_repeat, places, profiling, reports, series, shares, stats, subsets,
                                     weekdays)
 TEXT_JOBS = {"share_report_text", "weekday_share_report_text", "interval_report_text",
              "results_csv_export"}

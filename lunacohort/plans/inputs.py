@@ -6,7 +6,8 @@ can instead write the current facts once with ``current_facts_table`` and
 point the session setting ``spark.lunacohort.currentFacts`` at that
 folder, and ``spark.lunacohort.currentFactsOf`` at the data folder it was
 made from: jobs over that data folder then read it directly and skip the
-deduplication shuffle. Jobs over any other folder are not affected.
+deduplication shuffle. Jobs over any other folder are not affected, and
+stored facts that are older than the reports are not used.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lunacohort.operators.cohorts import incident_facts, with_event_flags, with_location_flags
 from lunacohort.operators.current import latest_version
 from lunacohort.operators.events import event_dates
-from lunacohort.sources.tables import read_table
+from lunacohort.sources.tables import read_table, table_path
 
 
 def current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def full_moons(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_FACTS_SETTING = "spark.lunacohort.currentFacts"
 CURRENT_FACTS_SOURCE = "spark.lunacohort.currentFactsOf"
 # Incident columns kept in the written current facts, beyond the parsed ones.
-FACT_EXTRAS = ("date_text", "arrest", "domestic", "district", "beat", "iucr", "block")
+FACT_EXTRAS = ("date_text", "arrest", "domestic", "district", "beat", "iucr", "block", "x_coordinate", "y_coordinate")
 
 
 def current_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +46,21 @@ def current_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                          *FACT_EXTRAS))
 
 
+def _last_change(spark: SparkSession, path: str) -> int:
+    """When a file, or the newest file of a folder, was last modified."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(jpath)
+    return max([status.getModificationTime(), *(s.getModificationTime() for s in (fs.listStatus(jpath) if status.isDirectory() else []))])
+
+
 def _stored_facts(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame | None:
     folder = spark.conf.get(CURRENT_FACTS_SETTING, None)
     source = spark.conf.get(CURRENT_FACTS_SOURCE, None)
     if not folder or not source or source.rstrip("/") != data_dir.rstrip("/"):
         return None
+    if _last_change(spark, table_path(data_dir, "crime_reports")) > _last_change(spark, folder):
+        return None
     missing = [c for c in extra if c not in FACT_EXTRAS + ("updated_on", "incident_id")]
     if missing:
         raise ValueError(f"stored current facts lack {missing}")

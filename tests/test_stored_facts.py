@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import time
 
 import pytest
 
@@ -48,3 +50,24 @@ def test_other_folders_do_not_use_stored_facts(spark, odd, sf0001, stored):
     finally:
         spark.conf.unset(CURRENT_FACTS_SETTING)
         spark.conf.unset(CURRENT_FACTS_SOURCE)
+
+
+def test_facts_older_than_the_reports_are_not_used(spark, odd, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in os.listdir(odd):
+        if name != "crime_reports.parquet":
+            os.symlink(os.path.join(odd, name), os.path.join(folder, name))
+    table = os.path.join(folder, "crime_reports.parquet")
+    shutil.copytree(odd, table, ignore=lambda _, names: [n for n in names if n != "crime_reports.parquet"])
+    facts = run(spark, "current_facts_table", folder, os.path.join(folder, "facts"))
+    later = os.path.join(table, "later.parquet")
+    shutil.copyfile(os.path.join(sf0001, "crime_reports.parquet"), later)
+    os.utime(later, (time.time() + 60,) * 2)
+    expected = rounded(shares.share_all(spark, folder))
+    spark.conf.set(CURRENT_FACTS_SETTING, facts)
+    spark.conf.set(CURRENT_FACTS_SOURCE, folder)
+    try:
+        assert rounded(shares.share_all(spark, folder)) == expected != rounded(shares.share_all(spark, odd))
+    finally:
+        spark.conf.unset(CURRENT_FACTS_SETTING)
+        spark.conf.unset(CURRENT_FACTS_SOURCE)
