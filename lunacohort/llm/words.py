@@ -68,6 +68,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         last = max(row + 1, int(np.searchsorted(start, start[row] + limit, "right")) - 1)
         yield batch.slice(row, last - row)
         row = last
+    pa.default_memory_pool().release_unused()  # the process goes on to other tasks
 
 
 def mix(values: np.ndarray) -> np.ndarray:
