@@ -119,9 +119,12 @@ INTERVAL_EVENT_OUTDOOR_SQL = _interval_sql("on_event_day AND is_outdoor")
 INTERVAL_NON_EVENT_SQL = _interval_sql("NOT on_event_day")
 INTERVAL_NON_EVENT_INDOOR_SQL = _interval_sql("NOT on_event_day AND is_indoor")
 INTERVAL_NON_EVENT_OUTDOOR_SQL = _interval_sql("NOT on_event_day AND is_outdoor")
-INTERVAL_NON_EVENT_COMPAT_SQL = CURRENT_FACTS_SQL + """,
+
+
+def _compat_sql(condition: str) -> str:
+    return CURRENT_FACTS_SQL + f""",
 cohort AS (
-  SELECT * FROM facts WHERE has_category AND incident_date IS NOT NULL AND NOT on_event_day
+  SELECT * FROM facts WHERE has_category AND incident_date IS NOT NULL AND {condition}
 ),
 days AS (SELECT weekday, count(DISTINCT incident_date) AS n FROM cohort GROUP BY weekday),
 daily AS (SELECT weekday, incident_date, category, count(*) AS x FROM cohort GROUP BY ALL),
@@ -138,6 +141,10 @@ SELECT m.weekday, m.n AS n_days, m.category, CAST(m.total AS BIGINT) AS total, m
   1.96 * sqrt(sum((y.x - m.mean) * (y.x - m.mean)) / m.n) / sqrt(m.n) AS half_width
 FROM means m JOIN daily y ON y.weekday = m.weekday AND y.category = m.category
 GROUP BY m.weekday, m.n, m.category, m.total, m.mean"""
+
+
+INTERVAL_NON_EVENT_COMPAT_SQL = _compat_sql("NOT on_event_day")
+INTERVAL_EVENT_COMPAT_SQL = _compat_sql("on_event_day")
 ABNORMAL_EVENT_FLAGS_SQL = CURRENT_FACTS_SQL + """,
 cohort AS (SELECT * FROM facts WHERE has_category AND incident_date IS NOT NULL),
 dates AS (SELECT DISTINCT on_event_day, weekday, incident_date FROM cohort),

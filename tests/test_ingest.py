@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime
 import os
+from collections import Counter
 
 import pytest
 
@@ -98,6 +99,17 @@ def test_accepted_and_rejected_cover_every_line_once(spark, sf0001):
     assert (summary.n_lines == summary.n_blank + summary.n_header + summary.n_accepted
             + summary.n_rejected).all()
     assert summary.n_accepted.sum() == acc
+    # Each file against its lines, read with Python's csv module.
+    expected = {}
+    for r in read_table(spark, sf0001, "crime_report_lines").collect():
+        text = r["line"].removesuffix("\r")
+        fields = next(csv.reader([text]), [""])
+        kind = ("n_blank" if not any(c > " " for c in text) else "n_header" if fields[0].lower() == "id"
+                else "n_accepted" if len(fields) == 22 and fields[0].lstrip("+-").isdigit()
+                and {fields[8].lower(), fields[9].lower()} <= {"true", "false"} else "n_rejected")
+        expected.setdefault(r["file_name"], Counter())[kind] += 1
+    kinds = ["n_blank", "n_header", "n_accepted", "n_rejected"]
+    assert {r["file_name"]: [r[k] for k in kinds] for r in summary.to_dict("records")} == {f: [c[k] for k in kinds] for f, c in expected.items()}
 
 
 def test_quoting_cases(spark):
