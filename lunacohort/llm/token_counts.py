@@ -44,6 +44,7 @@ class PieceCounter:
             self.matches.add_word(piece, (len(piece), score))
         if pieces:
             self.matches.make_automaton()
+        self.longest = max((len(p) for p, _ in pieces), default=1)
         self.single = {p for p, _ in pieces if len(p) == 1}
         self.unknown = min((s for _, s in pieces), default=0.0) - UNKNOWN_PENALTY
         self.cuts = not any(b == SPACE != a for p, _ in pieces for a, b in zip(p, p[1:], strict=False))
@@ -54,21 +55,23 @@ class PieceCounter:
 
     def best(self, text: str) -> tuple[int, float]:
         """Pieces and score of a text in which spaces are already marked."""
-        n = len(text)
-        score, count = [0.0] + [-np.inf] * n, [0] * (n + 1)
-        ends: list[list[tuple[int, float]]] = [[] for _ in range(n)]
-        if len(self.matches):
-            for end, match in self.matches.iter(text):
-                ends[end].append(match)
-        for end, (character, found) in enumerate(zip(text, ends, strict=True), 1):
+        # A piece reaches back over its own length at most, so only that many places are kept.
+        kept = self.longest + 1
+        score, count = [0.0] * kept, [0] * kept
+        found = self.matches.iter(text) if len(self.matches) else iter(())
+        end, match = next(found, (-1, None))
+        for place, character in enumerate(text):
             top = -np.inf
-            for length, own in found:  # the longest first
-                if (value := score[end - length] + own) > top:
-                    top, pieces = value, count[end - length] + 1
-            if character not in self.single and (value := score[end - 1] + self.unknown) > top:
-                top, pieces = value, count[end - 1] + len(character.encode())
-            score[end], count[end] = top, pieces
-        return count[n], score[n]
+            while end == place:  # the longest first
+                length, own = match
+                before = (place + 1 - length) % kept
+                if (value := score[before] + own) > top:
+                    top, pieces = value, count[before] + 1
+                end, match = next(found, (-1, None))
+            if character not in self.single and (value := score[place % kept] + self.unknown) > top:
+                top, pieces = value, count[place % kept] + len(character.encode())
+            score[(place + 1) % kept], count[(place + 1) % kept] = top, pieces
+        return count[len(text) % kept], score[len(text) % kept]
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pieces and score of each text, which begins with a space that is not written; none for a null or empty one."""
@@ -116,7 +119,12 @@ def _count(batches: Iterator[pa.RecordBatch], pieces: tuple[tuple[str, float], .
 
 
 def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of `docs`: its id, `n_tokens` and the `score` of the best segmentation."""
+    """Per row of `docs`: its id, `n_tokens` and the `score` of the best segmentation.
+
+    A null or empty text has no tokens and the score 0. Repeated rows and rows without an id come back
+    as often as they are there; other columns play no part, whatever their names. Memory grows with the
+    longest text by about ten bytes a character, with or without spaces in it.
+    """
     rows, pieces = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), tuple(pieces)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(lambda b: _count(b, pieces), f"id {kind}, n_tokens long, score double").withColumnRenamed("id", doc_id)

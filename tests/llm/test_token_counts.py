@@ -1,6 +1,7 @@
 """Token counts against a unigram tokenizer with the same vocabulary."""
 
 import os
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,6 +39,16 @@ def test_documents_and_odd_texts(pieces, sf0001):
     check(pieces, odd + pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist())
 
 
+def test_memory_of_an_unbroken_text(pieces):
+    """What is kept on the way doesn't grow with the text."""
+    counter, text = PieceCounter(tuple(pieces)), "tokens" * 100_000
+    tracemalloc.start()
+    count, _ = counter.best(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count > 0 and peak < 16 * len(text)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.dictionaries(st.text(st.sampled_from("ab▁"), min_size=1, max_size=4), st.integers(-9, -1), min_size=1, max_size=12), st.lists(st.text(st.sampled_from("ab c▁"), max_size=9), min_size=1, max_size=4))
 def test_ties_in_any_vocabulary(vocabulary, texts):
