@@ -9,7 +9,7 @@ candidate is probed for the other shingles by binary search in its own sorted se
   with too many of them is settled without a search.
 - In a list, documents are compared with a few of its members at a time, and with none that they are
   already connected to. A list whose members are all connected is done, so a large group of near copies
-  takes about one comparison a document, not one a pair.
+  takes about one comparison a document, not one a pair. Each round reads only what the one before left open.
 """
 
 from __future__ import annotations
@@ -33,10 +33,15 @@ MORE_PIVOTS = 16
 
 _SETS = "row {row}, id long, n_shingles long, signature binary, shingles binary"
 _HASH_BITS = 51
+_RUN_TEXTS = 1 << (64 - _HASH_BITS)
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - _HASH_BITS)
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of each distinct shingle, ascending. A text of fewer words is one shingle."""
+    """Text and hash of each distinct shingle, ascending, of at most `_RUN_TEXTS` texts. A text of fewer words is one shingle."""
     at, key = windows(words, SHINGLE)
     texts, keys, counts = [words.text_of_word()[at]], [key], words.counts
     for size in range(1, SHINGLE):
@@ -45,29 +50,24 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
             own = words.text_of_word()[at]
             texts.append(own[counts[own] == size])
             keys.append(key[counts[own] == size])
-    text, key = np.concatenate(texts), np.concatenate(keys)
-    order = np.lexsort((key, text))
-    text, key = text[order], key[order]
-    new = np.append(True, (text[1:] != text[:-1]) | (key[1:] != key[:-1]))[: len(key)]
-    return text[new], key[new]
+    # Text and hash share one number, which sorts far faster than two.
+    both = np.sort(np.concatenate(texts).astype(np.uint64) << np.uint64(_HASH_BITS) | _short(np.concatenate(keys)))
+    both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+    return (both >> np.uint64(_HASH_BITS)).astype(np.int64), both & np.uint64((1 << _HASH_BITS) - 1)
 
 
 def _runs(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in table.to_batches():
+    for batch in table.to_batches(max_chunksize=_RUN_TEXTS):
         for rows in slices(batch, "text"):
             yield rows, *shingle_sets(split_words(rows.column("text"), lower=True))
 
 
-def _short(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(64 - _HASH_BITS)
-
-
 def _counted(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
 
 
 def _send(table: pa.Table, buckets: int) -> pa.Table:
-    keys, _ = _counted([_short(k) for _, _, k in _runs(table)])
+    keys, _ = _counted([k for _, _, k in _runs(table)])
     return exchange.blocks(table["part"][0].as_py(), keys << np.uint64(64 - _HASH_BITS), buckets)
 
 
@@ -91,7 +91,7 @@ def _sets(table: pa.Table, answer: pa.Table) -> pa.Table:
     mask = np.uint64((1 << _HASH_BITS) - 1)
     spread = exchange.received(answer)
     spread = spread[np.argsort(spread & mask)]
-    runs = [(rows, text, _short(key)) for rows, text, key in _runs(table)] if table.num_rows else []
+    runs = list(_runs(table)) if table.num_rows else []
     local, count = _counted([k for _, _, k in runs])
     local = local[count > 1]
     for rows, text, key in runs:
@@ -119,11 +119,13 @@ def _short_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [int(np.searchsorted(s[:t], np.uint64(1 << _HASH_BITS))) for s, t in zip(sets, takes, strict=True)]
         counts = [t - o for t, o in zip(takes, own, strict=True)]
         none = np.zeros(0, np.int64)
+        # A partner whose first common shingle is this one shares at most the rest of the set, which limits the partner's size.
+        most = [(100 + PERCENT) * (len(s) - np.arange(o, t)) // PERCENT - len(s) for s, o, t in zip(sets, own, takes, strict=True)]
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([none, *(s[o:t].astype(np.int64) for s, o, t in zip(sets, own, takes, strict=True))])),
             pa.array(np.repeat(batch.column("id").to_numpy(), counts)), pa.array(np.repeat([len(s) for s in sets], counts).astype(np.int64)),
-            pa.array(np.concatenate([none, *(np.arange(o, t) for o, t in zip(own, takes, strict=True))])),
-        ], names=["shingle", "id", "n", "place"])
+            pa.array(np.concatenate([none, *most])),
+        ], names=["shingle", "id", "n", "most"])
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,31 +145,36 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _open(entries: DataFrame) -> DataFrame:
+    """Entries that may still lead to a link between documents that are not connected, and their rank in their list.
+
+    Two entries can be partners if neither set is larger than the other's `most`. So the smaller set
+    of a pair has a `most` of at least its own size; such entries come first, and a list without one is done.
+    """
+    whole = Window.partitionBy("shingle")
+    limits = {"low": F.min("root"), "high": F.max("root"), "least_n": F.min("n"), "greatest_most": F.max("most"), "leads": F.max(F.col("most") - F.col("n"))}
+    left = entries.withColumns({name: value.over(whole) for name, value in limits.items()}).filter("low < high AND leads >= 0 AND most >= least_n AND n <= greatest_most")
+    rank = F.row_number().over(whole.orderBy(F.desc(F.col("most") - F.col("n")), "id", "n"))
+    return left.select("shingle", "id", "n", "most", "root", rank.alias("rank"))
+
+
 def _connect(sets: DataFrame) -> DataFrame:
     """`node` and `root` for each of the `sets` (`id`, `shingles`) that is connected to one with a smaller id."""
-    spark = sets.sparkSession
-    lists = sets.select("id", "shingles").mapInArrow(_short_lists, "shingle long, id long, n long, place long")
-    roots, pivots, first = spark.createDataFrame([], "node long, root long"), 1, 0
-    while True:
-        entries = lists.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-        # Members before `first` have been compared with all others of their list.
-        rank = F.row_number().over(Window.partitionBy("shingle").orderBy("id", "n"))
-        chosen = lists.withColumn("rank", rank).filter(F.col("rank") <= first + pivots).filter(F.col("rank") > first)
-        chosen = chosen.join(roots.withColumnRenamed("node", "id"), "id", "left").select("shingle", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place"), F.coalesce("root", "id").alias("b_root"))
-        open_lists = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high")).filter((F.col("low") < F.col("high")) & (F.col("members") > first + 1))
-        chosen = chosen.join(open_lists.select("shingle"), "shingle", "left_semi")
-        left = F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place"))
-        pairs = (entries.join(chosen, "shingle").filter((F.col("id") > F.col("b")) & (F.col("root") != F.col("b_root")))
-                 .filter((100 + PERCENT) * left >= PERCENT * (F.col("n") + F.col("b_n"))).select(F.col("id").alias("a"), "b").distinct())
+    lists = sets.select("id", "shingles").mapInArrow(_short_lists, "shingle long, id long, n long, most long")
+    entries, pivots, roots = _stored(_open(lists.withColumn("root", F.col("id"))), "lists"), 1, None
+    while not entries.isEmpty():
+        chosen = entries.filter(F.col("rank") <= pivots).select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("id", "n", "most", "root", "rank")))
+        pairs = (entries.join(chosen, "shingle").filter("rank > b_rank AND root != b_root AND n <= b_most AND b_n <= most")
+                 .select(F.greatest("id", "b_id").alias("a"), F.least("id", "b_id").alias("b")).distinct())
         found = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set")), "b")
         links = _stored(found.mapInArrow(_probe, "a long, b long"), "links")
-        merged = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)
-        longest = open_lists.agg(F.max("members")).first()[0] or 0
+        # The chosen members have been compared with all others of their list.
+        entries = entries.filter(F.col("rank") > pivots)
         if not links.isEmpty():
-            roots = components(merged)
-        first, pivots = first + pivots, pivots * MORE_PIVOTS
-        if longest <= first + 1:
-            return roots
+            roots = components(links if roots is None else links.union(roots.select("node", "root")))
+            entries = entries.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        entries, pivots = _stored(_open(entries), "lists"), pivots * MORE_PIVOTS
+    return sets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0) if roots is None else roots
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 import re
 
-from lunacohort.llm import near_duplicates
+import numpy as np
+
+from lunacohort.llm import key_exchange, near_duplicates
 from lunacohort.operators.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -57,6 +59,16 @@ def test_chains_and_odd_rows(spark, monkeypatch):
     assert near_duplicates.without_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_lists_without_possible_partners_are_not_compared(spark, monkeypatch):
+    """Sets that share 30 of their 40 shingles overlap too little, which their common shingles' places tell."""
+    stored, names = near_duplicates._stored, []
+    monkeypatch.setattr(near_duplicates, "_stored", lambda frame, name: names.append(name) or stored(frame, name))
+    common = [(6 << 51) + i for i in range(30)]
+    sets = [(i, bytearray(key_exchange.pack(np.array([(2 << 51) + 10 * i + j for j in range(10)] + common, np.uint64)))) for i in range(60)]
+    assert near_duplicates._connect(spark.createDataFrame(sets, "id long, shingles binary")).count() == 0
+    assert "links" not in names
+
+
 def test_rows_that_share_an_id(spark):
     one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
     rows = [(1, one, "y"), (1, one, "x"), (1, two, "z"), (2, one + " end", "x"), (3, two + " end", "x"), (None, one, "x"), (4, None, "x"), (4, "", "x")]
