@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
     round is written to the shared checkpoint folder, so that lost executors cost one round at most.
     """
     work_dir(links.sparkSession)
-    edges, before = links.select("a", "b").filter("a != b").distinct(), None
+    # Every round reads its links several times, so they are worked out once, before the first.
+    edges, before = links.select("a", "b").filter("a != b").distinct().checkpoint(), None
     while True:
         edges = _toward_least(_toward_least(edges, True), False).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

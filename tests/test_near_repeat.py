@@ -6,6 +6,7 @@ import datetime
 import random
 
 from lunacohort.functions import has_text, lenient_date
+from lunacohort.operators.components import components
 from lunacohort.plans import near_repeat, profiling
 
 
@@ -59,3 +60,15 @@ def test_dense_places_limits_and_a_hot_address(spark):
     frame = spark.createDataFrame(rows, "incident_id long, category string, incident_date date, x long, y long")
     assert found(near_repeat.repeat_series(frame)) == all_pairs(rows)
     assert near_repeat.repeat_series(frame.limit(0)).count() == 0
+
+
+def test_links_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    links = spark.range(100).selectExpr("id AS a", "id + 1 AS b").mapInArrow(counted, "a long, b long")
+    assert components(links).count() == 100 and seen.value == 100
